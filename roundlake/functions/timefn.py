@@ -8,5 +8,5 @@ from pyspark.sql import functions as F
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
+    ts = (F.col(ts) if isinstance(ts, str) else ts).cast("timestamp")
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

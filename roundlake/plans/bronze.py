@@ -81,3 +81,18 @@ def insert_new_matches(
     target = docs.where((F.col("received_at") < cut) & F.col("id").isNotNull())
     source = docs.where(F.col("received_at") >= cut)
     return rows_with_new_keys(source, target, "id").select("id", "received_at", "source_file")
+
+
+def ingest_json_inbox(spark: SparkSession, lake: Lakehouse, inbox_path: str, multi_line: bool = False) -> DataFrame:
+    """Load a JSON inbox into bronze: infer the schema on first load, pin it afterwards.
+
+    Returns the documents as read (under the pinned schema on later loads).
+    """
+    from roundlake.sources.documents import json_scan_inferred, json_scan_pinned
+
+    if lake.exists(BRONZE, MATCHES):
+        docs = json_scan_pinned(spark, inbox_path, lake.read(BRONZE, MATCHES).schema, multi_line)
+    else:
+        docs = json_scan_inferred(spark, inbox_path, multi_line)
+    bronze_ingest(lake, docs)
+    return docs
