@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundlake.config import AnalysisSettings, DEFAULT_SETTINGS
@@ -48,20 +48,27 @@ def analysis_columns(joined: DataFrame) -> DataFrame:
 def round_winner_flag(df: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add ``winner_team`` (raw name of the round's winner) and ``winner`` (1 for the focus team)."""
     team = round_winner_team("winner_side", "team_ct_name", "team_t_name")
-    return df.withColumn("winner_team", team).withColumn(
-        "winner", is_focus(F.col("winner_team"), settings.focus_team, settings.aliases)
+    return df.select(
+        "*",
+        team.alias("winner_team"),
+        is_focus(team, settings.focus_team, settings.aliases).alias("winner"),
     )
 
 
-def pixel_columns(df: DataFrame) -> DataFrame:
-    """Add killer and victim pixel positions from a joined calibration (``start_x`` ...)."""
+def pixel_expressions() -> dict[str, Column]:
+    """Killer and victim pixel positions from joined calibration columns (``start_x`` ...)."""
     sx, sy, ex, ey, rx, ry = (F.col(c) for c in CALIBRATION_COLUMNS)
-    return (
-        df.withColumn("killer_px", world_to_pixel_x(F.col("killer_x"), sx, ex, rx))
-        .withColumn("killer_py", world_to_pixel_y(F.col("killer_y"), sy, ey, ry))
-        .withColumn("victim_px", world_to_pixel_x(F.col("victim_x"), sx, ex, rx))
-        .withColumn("victim_py", world_to_pixel_y(F.col("victim_y"), sy, ey, ry))
-    )
+    return {
+        "killer_px": world_to_pixel_x(F.col("killer_x"), sx, ex, rx),
+        "killer_py": world_to_pixel_y(F.col("killer_y"), sy, ey, ry),
+        "victim_px": world_to_pixel_x(F.col("victim_x"), sx, ex, rx),
+        "victim_py": world_to_pixel_y(F.col("victim_y"), sy, ey, ry),
+    }
+
+
+def pixel_columns(df: DataFrame) -> DataFrame:
+    """Add killer and victim pixel positions from a joined calibration."""
+    return df.select("*", *[e.alias(n) for n, e in pixel_expressions().items()])
 
 
 def clean_kills(
@@ -70,28 +77,32 @@ def clean_kills(
     """Cleaned kill rows of the focus map.
 
     In order: keep the map (before any trimming, so the filter reaches the
-    scan), label the round winner, flag assists, canonicalise team names,
-    turn sides into CT flags, project positions to pixels with the map's own
-    calibration, and finally strip every string column (empty becomes NULL).
+    scan), label the round winner from the raw names, flag assists,
+    canonicalise team names, turn sides into CT flags, project positions to
+    pixels with the map's own calibration, and strip every remaining string
+    column (empty becomes NULL).  All of it is one projection after the
+    calibration lookup.
     """
-    df = frame.where(F.col("map_name") == F.lit(settings.focus_map))
-    df = round_winner_flag(df, settings).drop("winner_team")
-    df = df.withColumn("has_assist", has_value("assister_name"))
+    df = with_calibration(frame.where(F.col("map_name") == F.lit(settings.focus_map)), calibration)
+    winner = is_focus(round_winner_team("winner_side", "team_ct_name", "team_t_name"), settings.focus_team, settings.aliases)
+    pixels = pixel_expressions()
+    replaced: dict[str, Column] = {
+        "killer_x": pixels["killer_px"],
+        "killer_y": pixels["killer_py"],
+        "victim_x": pixels["victim_px"],
+        "victim_y": pixels["victim_py"],
+    }
     for c in TEAM_COLUMNS:
-        df = df.withColumn(c, canonical_team(c, settings.aliases))
+        replaced[c] = canonical_team(c, settings.aliases)
     for c in SIDE_COLUMNS:
-        df = df.withColumn(c, is_ct(c))
-    df = pixel_columns(with_calibration(df, calibration))
-    df = (
-        df.withColumn("killer_x", F.col("killer_px"))
-        .withColumn("killer_y", F.col("killer_py"))
-        .withColumn("victim_x", F.col("victim_px"))
-        .withColumn("victim_y", F.col("victim_py"))
-    )
-    out = df.select(*ANALYSIS_COLUMNS, "winner", "has_assist")
-    return out.select(
-        *[
-            blank_to_null(f.name).alias(f.name) if f.dataType.simpleString() == "string" and f.name != "id" else F.col(f.name)
-            for f in out.schema.fields
-        ]
-    )
+        replaced[c] = is_ct(c)
+    types = dict(frame.dtypes)
+    cols = []
+    for c in ANALYSIS_COLUMNS:
+        if c in replaced:
+            cols.append(replaced[c].alias(c))
+        elif types[c] == "string" and c != "id":
+            cols.append(blank_to_null(c).alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols, winner.alias("winner"), has_value("assister_name").alias("has_assist"))

@@ -57,10 +57,10 @@ def nearest_landmark_columns(df: DataFrame, landmarks: DataFrame, x: str, y: str
         )
     )
     best = F.when(px.isNotNull() & py.isNotNull(), best)
-    return (
-        df.join(bounded_broadcast(landmark_arrays(landmarks)), on="map_name", how="left")
-        .withColumn("_best", best)
-        .withColumn("landmark", F.col("_best.landmark"))
-        .withColumn("distance", F.col("_best.distance"))
-        .drop("_best", "_landmarks")
+    joined = df.join(bounded_broadcast(landmark_arrays(landmarks)), on="map_name", how="left")
+    labelled = joined.select(*[F.col(c) for c in df.columns], best.alias("_best"))
+    return labelled.select(
+        *[F.col(c) for c in df.columns],
+        F.col("_best.landmark").alias("landmark"),
+        F.col("_best.distance").alias("distance"),
     )

@@ -36,11 +36,11 @@ DEEP = TreeParams("deep", 100, 6, 0.3)
 
 def model_inputs(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
     """Features as doubles, missing values replaced by the sentinel."""
-    out = df
+    filled = {}
     for c in features:
         v = F.col(c).cast("double")
-        out = out.withColumn(f"_f_{c}", F.when(v.isNull() | F.isnan(v), F.lit(MISSING_SENTINEL)).otherwise(v))
-    return out
+        filled[f"_f_{c}"] = F.when(v.isNull() | F.isnan(v), F.lit(MISSING_SENTINEL)).otherwise(v)
+    return df.withColumns(filled)
 
 
 def build_pipeline(features: tuple[str, ...], params: TreeParams, label: str = "winner", seed: int = 0) -> Pipeline:

@@ -1,7 +1,11 @@
-"""Statistics over many columns in one pass."""
+"""Statistics over many columns."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,36 +13,32 @@ from pyspark.sql import functions as F
 def correlation_matrix(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns`` (diagonal included).
 
-    Two aggregation passes, each a partial aggregate per task merged once:
-    the first finds each column's mean, minimum and maximum (one row reaches
-    the driver); the second sums products of centred values, which keeps the
-    co-moments accurate for large magnitudes.  A pair is NULL when either
-    column is constant (minimum equals maximum) or fewer than two rows exist.
+    One aggregation finds each column's extent and the row count; MLlib then
+    accumulates the mean-centred co-moment matrix in a tree aggregate (one
+    pass, partial sums per task).  Only the k-by-k matrix reaches the driver.
+    A pair is NULL when either column is constant (minimum equals maximum)
+    or fewer than two rows exist.  Rows with a NULL or NaN in any of the
+    columns are left out.
     """
-    values = [F.col(c).cast("double") for c in columns]
-    first = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(v).alias(f"m{i}") for i, v in enumerate(values)],
-        *[(F.min(v) == F.max(v)).alias(f"k{i}") for i, v in enumerate(values)],
+    values = [F.col(c).cast("double").alias(c) for c in columns]
+    numeric = df.select(*values)
+    for c in columns:
+        numeric = numeric.where(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
+    extent = numeric.agg(
+        F.count(F.lit(1)).alias("n"), *[(F.min(c) == F.max(c)).alias(f"k{i}") for i, c in enumerate(columns)]
     ).first()
-    n = first["n"]
-    means = [first[f"m{i}"] for i in range(len(columns))]
-    constant = [bool(first[f"k{i}"]) if first[f"k{i}"] is not None else True for i in range(len(columns))]
-    centred = [v - F.lit(m if m is not None else 0.0) for v, m in zip(values, means)]
-    sums = df.agg(
-        *[
-            F.sum(centred[i] * centred[j]).alias(f"s{i}_{j}")
-            for i in range(len(columns))
-            for j in range(i, len(columns))
-        ]
-    )
-    pairs = []
+    n = extent["n"]
+    constant = [extent[f"k{i}"] is not False for i in range(len(columns))]
+    matrix = None
+    if n >= 2:
+        vectors = VectorAssembler(inputCols=list(columns), outputCol="_v").transform(numeric).select("_v")
+        matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            if n < 2 or constant[i] or constant[j]:
-                corr = F.lit(None).cast("double")
-            else:
-                corr = F.try_divide(F.col(f"s{lo}_{hi}"), F.sqrt(F.col(f"s{i}_{i}") * F.col(f"s{j}_{j}")))
-            pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-    return sums.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+            value = None
+            if matrix is not None and not constant[i] and not constant[j]:
+                v = float(matrix[i][j])
+                value = None if math.isnan(v) else v
+            rows.append((a, b, value))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")

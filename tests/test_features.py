@@ -78,3 +78,21 @@ def test_correlation_constant_column_is_null(spark):
     assert got[("a", "b")] == got[("b", "a")] and 0.99 < got[("a", "b")] <= 1.0
     one = stats.correlation_matrix(df.limit(1), ("a", "b")).collect()
     assert all(r["corr"] is None for r in one)
+
+
+def test_correlation_matches_brute_force(spark, small_dir):
+    import numpy as np
+
+    rows = modeling.complete_rows(spark, small_dir)
+    cols = list(modeling.CORRELATION_COLUMNS)
+    data = np.array([[float(v) for v in r] for r in rows.select(*cols).collect()])
+    got = {(r["col_a"], r["col_b"]): r["corr"] for r in modeling.correlation_matrix(spark, small_dir).collect()}
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            x, y = data[:, i], data[:, j]
+            if x.min() == x.max() or y.min() == y.max():
+                assert got[(a, b)] is None
+                continue
+            xc, yc = x - x.mean(), y - y.mean()
+            expected = float((xc * yc).sum() / np.sqrt((xc * xc).sum() * (yc * yc).sum()))
+            assert abs(got[(a, b)] - expected) < 1e-9
