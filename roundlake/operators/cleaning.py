@@ -10,6 +10,7 @@ from roundlake.functions.geometry import world_to_pixel_x, world_to_pixel_y
 from roundlake.functions.teams import canonical_team, has_value, is_ct, is_focus, round_winner_team
 from roundlake.functions.text import blank_to_null
 from roundlake.operators.dimensions import CALIBRATION_COLUMNS, with_calibration
+from roundlake.operators import flatten
 from roundlake.operators.flatten import KILL_COLUMNS
 
 ROUND_CONTEXT = (
@@ -40,6 +41,47 @@ def kills_with_rounds(kills: DataFrame, rounds: DataFrame) -> DataFrame:
     return kills.join(r, on=["id", "round_number"], how="inner").select(*KILL_COLUMNS, *ROUND_CONTEXT)
 
 
+def kills_with_rounds_in_documents(docs: DataFrame) -> DataFrame:
+    """The kill-round join computed inside each document, without a shuffle.
+
+    ``docs`` must carry ``copies`` (see ``accept_documents(with_copies=True)``).
+    For a match accepted once, each kill is paired with the rounds of its own
+    document whose number equals its round number, which is exactly the
+    table join restricted to that id.  Matches accepted more than once (rare
+    same-day re-deliveries) need pairs across copies, so only their rows go
+    through the shuffled join on ``(id, round_number)``.
+    """
+    single = docs.where(F.col("copies") == 1)
+    k = F.col("k")
+    local = single.select("id", "map_name", "rounds", F.posexplode("kills").alias("kill_index", "k")).select(
+        "id", "map_name", "kill_index", "k",
+        F.explode(F.filter("rounds", lambda r: r["number"] == k["round_number"])).alias("r"),
+    )
+    hp, w, r = k["heatmap_point"], k["weapon"], F.col("r")
+    kill_fields = {
+        "killer_x": hp["killer_x"], "killer_y": hp["killer_y"], "victim_x": hp["victim_x"],
+        "victim_y": hp["victim_y"], "element": w["element"], "type": w["type"], "weapon_name": w["weapon_name"],
+    }
+    cols = []
+    for c in KILL_COLUMNS:
+        if c in ("id", "map_name"):
+            cols.append(F.col(c))
+        elif c == "kill_index":
+            cols.append(F.col("kill_index").cast("int").alias(c))
+        elif c in kill_fields:
+            cols.append(kill_fields[c].alias(c))
+        else:
+            cols.append(k[c].alias(c))
+    round_cols = [
+        F.when(r["kills"].isNotNull(), F.size(r["kills"])).alias(c) if c == "kills_count" else r[c].alias(c)
+        for c in ROUND_CONTEXT
+    ]
+    in_documents = local.select(*cols, *round_cols)
+    repeated = docs.where(F.col("copies") > 1).drop("copies")
+    across = kills_with_rounds(flatten.kills(repeated), flatten.rounds(repeated))
+    return in_documents.unionByName(across)
+
+
 def analysis_columns(joined: DataFrame) -> DataFrame:
     """The kill-round columns the analyses use, in analysis order."""
     return joined.select(*ANALYSIS_COLUMNS)

@@ -36,14 +36,33 @@ def first_arrivals(docs: DataFrame) -> DataFrame:
     )
 
 
-def accept_documents(docs: DataFrame) -> DataFrame:
-    """Documents the bronze table holds after loading every batch, columns unchanged."""
-    first = first_arrivals(docs)
+def first_arrivals_with_copies(docs: DataFrame) -> DataFrame:
+    """First arrival day per non-null id and how many copies arrived that day.
+
+    Two partial aggregations on the thin ``(id, day)`` projection.
+    """
+    per_day = (
+        docs.where(F.col("id").isNotNull())
+        .groupBy("id", utc_date("received_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    first = per_day.groupBy("id").agg(F.min(F.struct("day", "copies")).alias("f"))
+    return first.select("id", F.col("f.day").alias("first_day"), F.col("f.copies").alias("copies"))
+
+
+def accept_documents(docs: DataFrame, with_copies: bool = False) -> DataFrame:
+    """Documents the bronze table holds after loading every batch, columns unchanged.
+
+    With ``with_copies``, a ``copies`` column tells how many copies of the
+    document's id were accepted (more than one only for same-day re-deliveries).
+    """
+    first = first_arrivals_with_copies(docs) if with_copies else first_arrivals(docs)
+    extra = ["copies"] if with_copies else []
     return (
         with_arrival_day(docs)
         .join(first, on="id", how="inner")
         .where(F.col(ARRIVAL_DAY) == F.col("first_day"))
-        .select(*docs.columns)
+        .select(*docs.columns, *extra)
     )
 
 

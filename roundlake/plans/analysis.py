@@ -16,6 +16,7 @@ from roundlake.functions.teams import canonical_team, has_value, is_ct, is_focus
 from roundlake.functions.text import blank_to_null, clean_string_columns
 from roundlake.operators import cleaning, flatten
 from roundlake.operators.dimensions import nearest_landmark_columns, with_calibration
+from roundlake.operators.ingest import accept_documents
 from roundlake.plans.bronze import bronze_ingest
 from roundlake.plans.common import accepted_documents, delivered_documents, run_lakehouse
 from roundlake.plans.silver import SILVER, publish_silver
@@ -41,8 +42,13 @@ def _landmarks(spark: SparkSession, data_dir: str, map_name: str | None = None)
 
 
 def kills_with_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every kill joined to its round's outcome, teams and economy."""
-    return cleaning.kills_with_rounds(_kills(spark, data_dir), _rounds(spark, data_dir))
+    """Every kill joined to its round's outcome, teams and economy.
+
+    Computed inside each document (no shuffle of kill rows) except for the
+    few matches accepted more than once.
+    """
+    docs = accept_documents(delivered_documents(spark, data_dir), with_copies=True)
+    return cleaning.kills_with_rounds_in_documents(docs)
 
 
 def analysis_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,3 +317,56 @@ def weapon_outcome_counts(spark: SparkSession, data_dir: str, settings: Analysis
 def side_team_players(spark: SparkSession, data_dir: str, side: str = "T") -> DataFrame:
     """Players of the team that started on ``side``, with death and entry-kill counts."""
     return flatten.team_players(accepted_documents(spark, data_dir), side)
+
+
+def opening_kill_win_rate(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per map and focus-team side: round win rate when the focus team makes (or concedes) the first kill.
+
+    The first kill of a round is its kill with the lowest position in the
+    document; a round counts once however often its match was delivered.
+    ``opening`` is ``'focus'`` when the focus team made that kill, else
+    ``'opponent'``.  Rounds the focus team did not play are left out.
+    """
+    joined = kills_with_rounds(spark, data_dir)
+    first = joined.groupBy("id", "round_number").agg(
+        F.min_by(
+            F.struct("map_name", "killer_team", "winner_side", "team_t_name", "team_ct_name"), F.col("kill_index")
+        ).alias("k")
+    )
+    k = F.col("k")
+    t_focus = is_focus(k["team_t_name"], settings.focus_team, settings.aliases)
+    ct_focus = is_focus(k["team_ct_name"], settings.focus_team, settings.aliases)
+    winner_team = F.when(k["winner_side"] == F.lit("CT"), k["team_ct_name"]).otherwise(k["team_t_name"])
+    rows = first.select(
+        k["map_name"].alias("map_name"),
+        F.when(t_focus == 1, F.lit("T")).when(ct_focus == 1, F.lit("CT")).alias("side"),
+        F.when(is_focus(k["killer_team"], settings.focus_team, settings.aliases) == 1, F.lit("focus"))
+        .otherwise(F.lit("opponent")).alias("opening"),
+        is_focus(winner_team, settings.focus_team, settings.aliases).alias("won"),
+    ).where(F.col("side").isNotNull())
+    out = rows.groupBy("map_name", "side", "opening").agg(
+        F.count(F.lit(1)).alias("rounds"), F.sum("won").cast("long").alias("wins")
+    )
+    return out.withColumn("win_rate", F.col("wins") / F.col("rounds"))
+
+
+def engagement_distance_by_weapon(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles of killer-to-victim distance (world units) per map and weapon.
+
+    Weapon names are trimmed (empty becomes NULL, its own group); kills
+    without both positions are left out.
+    """
+    kills = _kills(spark, data_dir)
+    dx = F.col("killer_x") - F.col("victim_x")
+    dy = F.col("killer_y") - F.col("victim_y")
+    rows = kills.select(
+        "map_name", blank_to_null("weapon_name").alias("weapon_name"), F.sqrt(dx * dx + dy * dy).alias("distance")
+    ).where(F.col("distance").isNotNull())
+    out = rows.groupBy("map_name", "weapon_name").agg(
+        F.count(F.lit(1)).alias("kills"),
+        F.percentile_approx("distance", [0.25, 0.5, 0.75], accuracy).alias("q"),
+    )
+    return out.select(
+        "map_name", "weapon_name", "kills",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
+    )

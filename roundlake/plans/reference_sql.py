@@ -321,6 +321,15 @@ SELECT p.id, p.name, p.kill_count AS stated,
 FROM p1 p
 WHERE p.kill_count IS DISTINCT FROM (SELECT count(*) FROM k1 WHERE k1.id = p.id AND k1.killer_name = p.name)"""
 
+OPENING_KILL_WIN_RATE = BASE + f"""SELECT map_name, side, opening, count(*) AS rounds, CAST(sum(won) AS BIGINT) AS wins,
+  sum(won) / count(*) AS win_rate FROM (
+  SELECT map_name,
+    CASE WHEN {focus('team_t_name')} = 1 THEN 'T' WHEN {focus('team_ct_name')} = 1 THEN 'CT' END AS side,
+    CASE WHEN {focus('killer_team')} = 1 THEN 'focus' ELSE 'opponent' END AS opening,
+    {focus("CASE WHEN winner_side = 'CT' THEN team_ct_name ELSE team_t_name END")} AS won
+  FROM (SELECT DISTINCT ON (id, round_number) * FROM joined ORDER BY id, round_number, kill_index))
+WHERE side IS NOT NULL GROUP BY 1, 2, 3"""
+
 # Features ------------------------------------------------------------------------------
 
 CANDIDATE_FEATURES = BASE + """SELECT id, kill_index, killer_side, killer_team, killed_side, killed_team, killer_name,
@@ -429,6 +438,7 @@ def reference_sql() -> dict[str, str]:
         "kill_density_grid": KILL_DENSITY_GRID,
         "focus_round_win_rate": FOCUS_ROUND_WIN_RATE,
         "weapon_outcome_counts": WEAPON_OUTCOME_COUNTS,
+        "opening_kill_win_rate": OPENING_KILL_WIN_RATE,
         "kill_count_reconciliation": KILL_COUNT_RECONCILIATION,
         "player_kill_reconciliation": PLAYER_KILL_RECONCILIATION,
         "candidate_features": CANDIDATE_FEATURES,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -54,7 +55,7 @@ def normalise(value):
     if isinstance(value, Decimal):
         return round(float(value), 9)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
-        return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -104,7 +105,7 @@ MATCH_PAGE = (
 def test_element_blocks_respect_element_scope(spark):
     df = spark.createDataFrame([(RESULT_PAGE,)], "html string")
     blocks = df.select(element_blocks(F.col("html"), ("result-con",)).alias("b")).first()["b"]
-    hrefs = [h for b in blocks for h in __import__("re").findall(r'href="(/matches/[^"]*)"', b["html"])]
+    hrefs = [h for b in blocks for h in re.findall(r'href="(/matches/[^"]*)"', b["html"])]
     assert hrefs == ["/matches/1/alpha-vs-beta", "/matches/3/gamma"]
 
 

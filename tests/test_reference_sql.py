@@ -47,6 +47,7 @@ JOBS = {
     "kill_density_grid": analysis.kill_density_grid,
     "focus_round_win_rate": analysis.focus_round_win_rate,
     "weapon_outcome_counts": analysis.weapon_outcome_counts,
+    "opening_kill_win_rate": analysis.opening_kill_win_rate,
     "kill_count_reconciliation": analysis.kill_count_reconciliation,
     "player_kill_reconciliation": analysis.player_kill_reconciliation,
     "candidate_features": modeling.candidate_features,
