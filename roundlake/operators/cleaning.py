@@ -31,6 +31,11 @@ TEAM_COLUMNS = ("killer_team", "killed_team", "team_t_name", "team_ct_name")
 SIDE_COLUMNS = ("killer_side", "killed_side", "winner_side")
 
 
+def filter_map(df: DataFrame, map_name: str) -> DataFrame:
+    """Rows of one map (exact name); placed before trimming so it reaches the scan."""
+    return df.where(F.col("map_name") == F.lit(map_name))
+
+
 def kills_with_rounds(kills: DataFrame, rounds: DataFrame) -> DataFrame:
     """Inner join of kills to their round on ``(id, round_number)``.
 
@@ -125,7 +130,7 @@ def clean_kills(
     column (empty becomes NULL).  All of it is one projection after the
     calibration lookup.
     """
-    df = with_calibration(frame.where(F.col("map_name") == F.lit(settings.focus_map)), calibration)
+    df = with_calibration(filter_map(frame, settings.focus_map), calibration)
     winner = is_focus(round_winner_team("winner_side", "team_ct_name", "team_t_name"), settings.focus_team, settings.aliases)
     pixels = pixel_expressions()
     replaced: dict[str, Column] = {

@@ -197,6 +197,23 @@ def bomb_exploded(docs: DataFrame) -> DataFrame:
     return bomb_events(docs, "bomb_exploded")
 
 
+# Column order of each silver table.
+TABLE_COLUMNS = {
+    "incendiaries": FIRE_COLUMNS,
+    "molotovs": FIRE_COLUMNS,
+    "flames": FIRE_COLUMNS,
+    "smokes": SMOKE_COLUMNS,
+    "kills": KILL_COLUMNS,
+    "rounds": ROUND_COLUMNS,
+    "players": PLAYER_COLUMNS,
+    "bomb_planted": BOMB_COLUMNS,
+    "bomb_defused": BOMB_COLUMNS,
+    "bomb_exploded": BOMB_COLUMNS,
+}
+
+# Tables stored in one folder per map, so a filter on the map skips the others.
+MAP_PARTITIONED = ("kills", "rounds", "players", "bomb_planted", "bomb_defused", "bomb_exploded")
+
 # The silver tables, in publishing order: table name -> flattening function.
 SILVER_TABLES = {
     "incendiaries": incendiaries,

@@ -19,7 +19,7 @@ from roundlake.operators.dimensions import nearest_landmark_columns, with_calibr
 from roundlake.operators.ingest import accept_documents
 from roundlake.plans.bronze import bronze_ingest
 from roundlake.plans.common import accepted_documents, delivered_documents, run_lakehouse
-from roundlake.plans.silver import SILVER, publish_silver
+from roundlake.plans.silver import publish_silver, read_silver
 from roundlake.sources.lakehouse import Lakehouse
 from roundlake.sources.tables import MAP_CALIBRATION, MAP_LANDMARKS, read_table
 
@@ -160,9 +160,11 @@ def kills_at_landmark(
     lake = run_lakehouse(spark, lake)
     bronze_ingest(lake, delivered_documents(spark, data_dir))
     publish_silver(lake, lake.read("bronze", "matches"), ("kills", "rounds"))
-    frame = cleaning.analysis_columns(
-        cleaning.kills_with_rounds(lake.read(SILVER, "kills"), lake.read(SILVER, "rounds"))
-    )
+    # Both tables are stored per map; a match's rounds share its map, so
+    # filtering both sides first is exact and prunes the other maps' folders.
+    kills = cleaning.filter_map(read_silver(lake, "kills"), settings.focus_map)
+    rounds = cleaning.filter_map(read_silver(lake, "rounds"), settings.focus_map)
+    frame = cleaning.analysis_columns(cleaning.kills_with_rounds(kills, rounds))
     clean = cleaning.clean_kills(frame, _calibration(spark, data_dir), settings)
     result = kills_at_landmark_frame(clean, _landmarks(spark, data_dir, settings.focus_map), settings.focus_landmark)
     lake.overwrite(result, "gold", "kills_at_landmark")

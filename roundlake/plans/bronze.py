@@ -46,6 +46,11 @@ def bronze_documents(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     return lake.read(BRONZE, MATCHES)
 
 
+def bronze_ingest_report(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Ingest deliveries into bronze and list the accepted documents (identity columns only)."""
+    return bronze_documents(spark, data_dir, lake).select("id", "map_name", "received_at", "source_file")
+
+
 def rejected_documents(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Deliveries bronze loading refused, as written to the quarantine table."""
     lake = run_lakehouse(spark, lake)

@@ -171,3 +171,33 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("link"), F.lit(0)).cast("long").alias("new_links"),
         F.coalesce(F.sum("file"), F.lit(0)).cast("long").alias("new_files"),
     )
+
+
+def lake_inventory(spark: SparkSession, root: str, store: str, prefix: str, pattern: str = "*") -> DataFrame:
+    """List the files below ``root`` as a store listing ``(store, key, size, modified_at)``.
+
+    Uses the ``binaryFile`` source with only path, length and modification
+    time selected, so file contents are never read.  Keys are the paths
+    relative to ``root``, prefixed with ``prefix`` (the store's top folder),
+    matching the listing table the sync jobs read.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+    base = root.rstrip("/")
+    relative = F.regexp_replace(F.col("path"), "^(?:file:)?" + _escape(base) + "/", "")
+    return files.select(
+        F.lit(store).alias("store"),
+        F.concat(F.lit(prefix.rstrip("/") + "/"), relative).alias("key"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
+def _escape(text: str) -> str:
+    """Escape a literal for use inside a Java regular expression."""
+    return "\\Q" + text.removeprefix("file:") + "\\E"

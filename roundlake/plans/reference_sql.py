@@ -201,6 +201,8 @@ UNION ALL SELECT 'bomb_exploded', count(*) FROM rounds_flat"""
 
 # Bronze --------------------------------------------------------------------------------
 
+BRONZE_INGEST = BASE + "SELECT id, map_name, received_at, source_file FROM accepted"
+
 BRONZE_MATCH_COUNT = BASE + "SELECT count(DISTINCT id) AS matches FROM accepted"
 
 REJECTED_DOCUMENTS = BASE + """SELECT id, received_at, source_file, 'null_id' AS reason FROM match_documents WHERE id IS NULL
@@ -417,6 +419,7 @@ def reference_sql() -> dict[str, str]:
         "bomb_explosions": BOMB_EXPLOSIONS,
         "silver_publish": SILVER_PUBLISH,
         "silver_stream_publish": SILVER_PUBLISH,
+        "bronze_ingest": BRONZE_INGEST,
         "bronze_match_count": BRONZE_MATCH_COUNT,
         "rejected_documents": REJECTED_DOCUMENTS,
         "insert_new_matches": INSERT_NEW_MATCHES,

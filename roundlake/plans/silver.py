@@ -24,7 +24,8 @@ def publish_table(lake: Lakehouse, docs: DataFrame, name: str, flatten_fn: Calla
     """
     docs = docs.where(F.col("id").isNotNull())
     if not lake.exists(SILVER, name):
-        lake.create(flatten_fn(docs), SILVER, name)
+        partitions = ("map_name",) if name in flatten.MAP_PARTITIONED else ()
+        lake.create(flatten_fn(docs), SILVER, name, partitions)
         return
     held = lake.read(SILVER, name).select("id")
     lake.append(flatten_fn(rows_with_new_keys(docs, held, "id")), SILVER, name)
@@ -37,6 +38,11 @@ def publish_silver(lake: Lakehouse, bronze: DataFrame, tables: tuple[str, ...] |
         publish_table(lake, bronze, name, flatten.SILVER_TABLES[name])
 
 
+def read_silver(lake: Lakehouse, name: str) -> DataFrame:
+    """A silver table with its columns in table order."""
+    return lake.read(SILVER, name).select(*flatten.TABLE_COLUMNS[name])
+
+
 def silver_counts(lake: Lakehouse, tables: tuple[str, ...] | None = None) -> DataFrame:
     """One row per silver table: its name and row count."""
     parts = [
@@ -62,7 +68,7 @@ def _published(name: str):
     def job(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
         lake = run_lakehouse(spark, lake)
         publish_silver(lake, bronze_documents(spark, data_dir, lake), (name,))
-        return lake.read(SILVER, name)
+        return read_silver(lake, name)
 
     job.__name__ = f"silver_{name}"
     job.__doc__ = f"Ingest deliveries to bronze, publish the silver ``{name}`` table and return it."

@@ -66,11 +66,20 @@ class Lakehouse:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(layer, name))
 
+    def partition_columns(self, layer: str, name: str) -> list[str]:
+        return [
+            c.name
+            for c in self.spark.catalog.listColumns(name, self.database(layer))
+            if c.isPartition
+        ]
+
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Add rows to an existing table; columns are matched by name."""
-        df.write.format(self.fmt).mode("append").option("path", self.path(layer, name)).saveAsTable(
-            self.qualified(layer, name)
-        )
+        writer = df.write.format(self.fmt).mode("append").option("path", self.path(layer, name))
+        partitions = self.partition_columns(layer, name)
+        if partitions:
+            writer = writer.partitionBy(*partitions)
+        writer.saveAsTable(self.qualified(layer, name))
 
     def overwrite(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace a table's content (used for per-run reports such as quarantine)."""

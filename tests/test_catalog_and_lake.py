@@ -85,3 +85,24 @@ def test_ingest_report_counts(spark, odd_dir):
     row = lake.ingest_report(spark, odd_dir).first()
     assert row["new_links"] == catalog.new_match_links(spark, odd_dir).count()
     assert row["new_files"] == lake.missing_lake_files(spark, odd_dir).count()
+
+
+def test_inventory_lists_files_without_reading_them(spark, tmp_path):
+    for key, size in [("bronze/part-1.parquet", 3), ("silver/kills/part-2.parquet", 4), ("silver/kills/_SUCCESS", 0)]:
+        path = tmp_path / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(bytes(size))
+    listing = lake.lake_inventory(spark, str(tmp_path), "lake", "lakehouse", "*.parquet")
+    got = sorted((r["key"], r["size"]) for r in listing.collect())
+    assert got == [("lakehouse/bronze/part-1.parquet", 3), ("lakehouse/silver/kills/part-2.parquet", 4)]
+    manifest = lake.data_files(listing, "lake").collect()
+    assert {r["table_dir"] for r in manifest} == {"", "kills/"}
+
+
+def test_calibration_csv(spark, tmp_path):
+    from roundlake.sources.tables import calibration_csv
+
+    # Made-up calibration values in the CSV layout with an unnamed first column.
+    (tmp_path / "maps.csv").write_text(",EndX,EndY,ResX,ResY,StartX,StartY\nde_test,100,200,1024,1024,-50,-60\n")
+    row = calibration_csv(spark, str(tmp_path / "maps.csv")).first()
+    assert tuple(row) == ("de_test", 100, 200, 1024, 1024, -50, -60)

@@ -26,6 +26,7 @@ JOBS = {
     "bomb_explosions": silver.bomb_explosions,
     "silver_publish": silver.silver_publish,
     "silver_stream_publish": silver_stream.silver_stream_publish,
+    "bronze_ingest": bronze.bronze_ingest_report,
     "bronze_match_count": bronze.bronze_match_count,
     "rejected_documents": bronze.rejected_documents,
     "insert_new_matches": bronze.insert_new_matches,
