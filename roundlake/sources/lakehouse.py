@@ -69,7 +69,7 @@ class Lakehouse:
     def partition_columns(self, layer: str, name: str) -> list[str]:
         return [
             c.name
-            for c in self.spark.catalog.listColumns(name, self.database(layer))
+            for c in self.spark.catalog.listColumns(f"{self.database(layer)}.{name}")
             if c.isPartition
         ]
 
