@@ -57,12 +57,24 @@ def kills_with_rounds_in_documents(docs: DataFrame) -> DataFrame:
     through the shuffled join on ``(id, round_number)``.
     """
     single = docs.where(F.col("copies") == 1)
-    k = F.col("k")
-    local = single.select("id", "map_name", "rounds", F.posexplode("kills").alias("kill_index", "k")).select(
-        "id", "map_name", "kill_index", "k",
-        F.explode(F.filter("rounds", lambda r: r["number"] == k["round_number"])).alias("r"),
+    slim_rounds = F.transform(
+        "rounds",
+        lambda r: F.struct(
+            *[
+                (F.when(r["kills"].isNotNull(), F.size(r["kills"])) if c == "kills_count" else r[c]).alias(c)
+                for c in ("number", *ROUND_CONTEXT)
+            ]
+        ),
     )
-    hp, w, r = k["heatmap_point"], k["weapon"], F.col("r")
+    slim = single.select("id", "map_name", "kills", slim_rounds.alias("rs"))
+
+    def pairs_of(kill: Column, index: Column) -> Column:
+        matching = F.filter(F.col("rs"), lambda r: r["number"] == kill["round_number"])
+        return F.transform(matching, lambda r: F.struct(index.alias("kill_index"), kill.alias("k"), r.alias("r")))
+
+    local = slim.select("id", "map_name", F.inline(F.flatten(F.transform("kills", pairs_of))))
+    k, r = F.col("k"), F.col("r")
+    hp, w = k["heatmap_point"], k["weapon"]
     kill_fields = {
         "killer_x": hp["killer_x"], "killer_y": hp["killer_y"], "victim_x": hp["victim_x"],
         "victim_y": hp["victim_y"], "element": w["element"], "type": w["type"], "weapon_name": w["weapon_name"],
@@ -77,11 +89,7 @@ def kills_with_rounds_in_documents(docs: DataFrame) -> DataFrame:
             cols.append(kill_fields[c].alias(c))
         else:
             cols.append(k[c].alias(c))
-    round_cols = [
-        F.when(r["kills"].isNotNull(), F.size(r["kills"])).alias(c) if c == "kills_count" else r[c].alias(c)
-        for c in ROUND_CONTEXT
-    ]
-    in_documents = local.select(*cols, *round_cols)
+    in_documents = local.select(*cols, *[r[c].alias(c) for c in ROUND_CONTEXT])
     repeated = docs.where(F.col("copies") > 1).drop("copies")
     across = kills_with_rounds(flatten.kills(repeated), flatten.rounds(repeated))
     return in_documents.unionByName(across)

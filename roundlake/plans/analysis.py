@@ -41,14 +41,18 @@ def _landmarks(spark: SparkSession, data_dir: str, map_name: str | None = None)
     return lm if map_name is None else lm.where(F.col("map_name") == F.lit(map_name))
 
 
-def kills_with_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def kills_with_rounds(spark: SparkSession, data_dir: str, within_documents: bool = False) -> DataFrame:
     """Every kill joined to its round's outcome, teams and economy.
 
-    Computed inside each document (no shuffle of kill rows) except for the
-    few matches accepted more than once.
+    By default a join on ``(id, round_number)``.  With ``within_documents``
+    the pairs are formed inside each document instead, so kill rows are not
+    shuffled; that trades the shuffle for per-kill array work and pays off
+    only where shuffling the kill table is the bottleneck.
     """
-    docs = accept_documents(delivered_documents(spark, data_dir), with_copies=True)
-    return cleaning.kills_with_rounds_in_documents(docs)
+    if within_documents:
+        docs = accept_documents(delivered_documents(spark, data_dir), with_copies=True)
+        return cleaning.kills_with_rounds_in_documents(docs)
+    return cleaning.kills_with_rounds(_kills(spark, data_dir), _rounds(spark, data_dir))
 
 
 def analysis_frame(spark: SparkSession, data_dir: str) -> DataFrame:

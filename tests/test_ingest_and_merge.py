@@ -85,3 +85,13 @@ def test_side_players_make_up_players(spark, small_dir):
     both = side_team_players(spark, small_dir, "T").unionByName(side_team_players(spark, small_dir, "CT"))
     players = silver.player_match_stats(spark, small_dir, run_lakehouse(spark))
     assert sorted(map(tuple, both.collect()), key=str) == sorted(map(tuple, players.collect()), key=str)
+
+
+def test_join_within_documents_equals_table_join(spark, odd_dir, small_dir):
+    from roundlake.plans.analysis import kills_with_rounds
+
+    for folder in (odd_dir, small_dir):
+        a = kills_with_rounds(spark, folder)
+        b = kills_with_rounds(spark, folder, within_documents=True)
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
