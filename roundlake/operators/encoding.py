@@ -64,16 +64,22 @@ def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
     return {r["column_name"]: r["n"] for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def _entries(dictionary: DataFrame, column: str, size: int) -> DataFrame:
+    """One column's dictionary entries, broadcast when its known size is within the bound."""
+    entries = dictionary.where(F.col("column_name") == F.lit(column)).select(
+        F.col("value").alias("_value"), F.col("code").alias("_code")
+    )
+    return F.broadcast(entries) if size <= DICTIONARY_ROW_LIMIT else entries
+
+
 def label_encode(df: DataFrame, dictionary: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Replace each column's strings by codes; unseen values (and an unseen NULL) get code n."""
     sizes = dictionary_sizes(dictionary)
     out = df
     for c in columns:
-        entries = dictionary.where(F.col("column_name") == F.lit(c)).select(
-            F.col("value").alias("_value"), F.col("code").alias("_code")
-        )
+        entries = _entries(dictionary, c, sizes.get(c, 0))
         out = (
-            out.join(bounded_broadcast(entries, DICTIONARY_ROW_LIMIT), F.col(c).eqNullSafe(F.col("_value")), "left")
+            out.join(entries, F.col(c).eqNullSafe(F.col("_value")), "left")
             .withColumn(c, F.coalesce(F.col("_code"), F.lit(sizes.get(c, 0))).cast("int"))
             .drop("_value", "_code")
         )
@@ -82,13 +88,12 @@ def label_encode(df: DataFrame, dictionary: DataFrame, columns: tuple[str, ...])
 
 def label_decode(df: DataFrame, dictionary: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Turn codes back into values; a code without an entry (unseen) becomes NULL."""
+    sizes = dictionary_sizes(dictionary)
     out = df
     for c in columns:
-        entries = dictionary.where(F.col("column_name") == F.lit(c)).select(
-            F.col("value").alias("_value"), F.col("code").alias("_code")
-        )
+        entries = _entries(dictionary, c, sizes.get(c, 0))
         out = (
-            out.join(bounded_broadcast(entries, DICTIONARY_ROW_LIMIT), F.col(c) == F.col("_code"), "left")
+            out.join(entries, F.col(c) == F.col("_code"), "left")
             .withColumn(c, F.col("_value"))
             .drop("_value", "_code")
         )

@@ -24,6 +24,8 @@ def correlation_matrix(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     numeric = df.select(*values)
     for c in columns:
         numeric = numeric.where(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
+    # Both passes below read the narrow numeric rows from the checkpoint folder.
+    numeric = numeric.checkpoint(eager=True)
     extent = numeric.agg(
         F.count(F.lit(1)).alias("n"), *[(F.min(c) == F.max(c)).alias(f"k{i}") for i, c in enumerate(columns)]
     ).first()

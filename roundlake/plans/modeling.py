@@ -117,7 +117,9 @@ class Prepared:
 
 def prepare(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS,
             holdout_id: str | None = None) -> Prepared:
-    parts = with_holdout(feature_target(spark, data_dir, settings), holdout_id)
+    # Feature rows are written once to the checkpoint folder; the dictionary
+    # fit and the encoding both read them instead of recomputing the cleaning.
+    parts = with_holdout(feature_target(spark, data_dir, settings), holdout_id).checkpoint(eager=True)
     dictionary = encoding.label_dictionary(parts.where(F.col("part") == "rest"), STRING_FEATURES, ROW_KEY).checkpoint(eager=True)
     encoded = encoding.label_encode(parts, dictionary, STRING_FEATURES).checkpoint(eager=True)
     return Prepared(encoded, dictionary)
