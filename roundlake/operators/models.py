@@ -54,7 +54,7 @@ def build_pipeline(features: tuple[str, ...], params: TreeParams, label: str = "
         lossType="logistic",
         seed=seed,
         checkpointInterval=10,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
     )
     return Pipeline(stages=[assembler, gbt])
 
