@@ -1,7 +1,8 @@
 """Flatten nested match documents into the ten silver event tables.
 
 Every function takes documents (one row per accepted delivery) and returns a
-flat table.  All unnesting is an inner ``explode``: a NULL or empty array
+flat table; ``carry`` names document columns to append to every row (the
+silver tables carry the arrival day they are stored by).  All unnesting is an inner ``explode``: a NULL or empty array
 gives no rows.  Unnesting runs inside each scan task, so none of these
 tables needs a shuffle; nested-column pruning lets each one read only the
 fields it projects.
@@ -46,9 +47,9 @@ def array_length(col: Column) -> Column:
     return F.when(col.isNotNull(), F.size(col))
 
 
-def _fires(docs: DataFrame, field: str) -> DataFrame:
+def _fires(docs: DataFrame, field: str, carry: tuple[str, ...] = ()) -> DataFrame:
     g = F.col("g")
-    return docs.select("id", F.explode(field).alias("g")).select(
+    return docs.select("id", *carry, F.explode(field).alias("g")).select(
         "id",
         g["thrower_name"].alias("thrower_name"),
         g["thrower_side"].alias("thrower_side"),
@@ -58,33 +59,34 @@ def _fires(docs: DataFrame, field: str) -> DataFrame:
         g["thrower_steamid"].alias("thrower_steamid"),
         g["tick"].alias("tick"),
         g["seconds"].alias("seconds"),
+        *carry,
     )
 
 
-def incendiaries(docs: DataFrame) -> DataFrame:
+def incendiaries(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per incendiary grenade thrown (no map column)."""
-    return _fires(docs, "incendiaries")
+    return _fires(docs, "incendiaries", carry)
 
 
-def molotovs(docs: DataFrame) -> DataFrame:
+def molotovs(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per molotov thrown."""
-    return _fires(docs, "molotovs")
+    return _fires(docs, "molotovs", carry)
 
 
-def flames(docs: DataFrame) -> DataFrame:
+def flames(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Incendiaries followed by molotovs; duplicates kept, no column telling them apart."""
-    return incendiaries(docs).unionByName(molotovs(docs))
+    return incendiaries(docs, carry).unionByName(molotovs(docs, carry))
 
 
-def smokes(docs: DataFrame) -> DataFrame:
+def smokes(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per smoke, unnested from ``rounds[].smokes_started[]``.
 
     ``round_number`` is the smoke's own field, not its parent round's number.
     """
     s = F.col("s")
     return (
-        docs.select("id", F.explode("rounds").alias("r"))
-        .select("id", F.explode("r.smokes_started").alias("s"))
+        docs.select("id", *carry, F.explode("rounds").alias("r"))
+        .select("id", *carry, F.explode("r.smokes_started").alias("s"))
         .select(
             "id",
             s["thrower_name"].alias("thrower_name"),
@@ -94,11 +96,12 @@ def smokes(docs: DataFrame) -> DataFrame:
             s["heatmap_point"]["Y"].alias("Y"),
             s["thrower_steamid"].alias("thrower_steamid"),
             s["seconds"].alias("seconds"),
+            *carry,
         )
     )
 
 
-def kills(docs: DataFrame) -> DataFrame:
+def kills(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per kill; ``kill_index`` is the kill's 0-based position in the document.
 
     Positions and weapon fields are lifted out of their structs and are NULL
@@ -107,7 +110,7 @@ def kills(docs: DataFrame) -> DataFrame:
     k = F.col("k")
     hp = k["heatmap_point"]
     w = k["weapon"]
-    return docs.select("id", "map_name", F.posexplode("kills").alias("kill_index", "k")).select(
+    return docs.select("id", "map_name", *carry, F.posexplode("kills").alias("kill_index", "k")).select(
         "id",
         F.col("kill_index").cast("int").alias("kill_index"),
         "map_name",
@@ -128,22 +131,23 @@ def kills(docs: DataFrame) -> DataFrame:
         w["type"].alias("type"),
         w["weapon_name"].alias("weapon_name"),
         k["time_death_seconds"].alias("time_death_seconds"),
+        *carry,
     )
 
 
-def rounds(docs: DataFrame) -> DataFrame:
+def rounds(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per round; ``kills_count`` is the length of the round's kill list."""
     r = F.col("r")
     copied = [c for c in ROUND_COLUMNS if c not in ("id", "map_name", "round_number", "kills_count")]
     cols = {c: r[c].alias(c) for c in copied}
     cols["round_number"] = r["number"].alias("round_number")
     cols["kills_count"] = array_length(r["kills"]).alias("kills_count")
-    return docs.select("id", "map_name", F.explode("rounds").alias("r")).select(
-        "id", "map_name", *[cols[c] for c in ROUND_COLUMNS[2:]]
+    return docs.select("id", "map_name", *carry, F.explode("rounds").alias("r")).select(
+        "id", "map_name", *[cols[c] for c in ROUND_COLUMNS[2:]], *carry
     )
 
 
-def team_players(docs: DataFrame, side: str = "T") -> DataFrame:
+def team_players(docs: DataFrame, side: str = "T", carry: tuple[str, ...] = ()) -> DataFrame:
     """Players of the team that started on ``side`` (``"T"`` or ``"CT"``).
 
     ``deaths`` and ``entry_kills`` become the lengths of those arrays.
@@ -151,22 +155,23 @@ def team_players(docs: DataFrame, side: str = "T") -> DataFrame:
     team = {"T": "team_t", "CT": "team_ct"}[side.upper()]
     p = F.col("p")
     lengths = {"deaths", "entry_kills"}
-    return docs.select("id", "map_name", F.explode(f"{team}.team_players").alias("p")).select(
+    return docs.select("id", "map_name", *carry, F.explode(f"{team}.team_players").alias("p")).select(
         "id",
         "map_name",
         *[
             (array_length(p[c]) if c in lengths else p[c]).alias(c)
             for c in PLAYER_COLUMNS[2:]
         ],
+        *carry,
     )
 
 
-def players(docs: DataFrame) -> DataFrame:
+def players(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Players of both teams; no side column."""
-    return team_players(docs, "T").unionByName(team_players(docs, "CT"))
+    return team_players(docs, "T", carry).unionByName(team_players(docs, "CT", carry))
 
 
-def bomb_events(docs: DataFrame, event: str) -> DataFrame:
+def bomb_events(docs: DataFrame, event: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per round with round context and the fields of ``event``.
 
     ``event`` is ``bomb_planted``, ``bomb_defused`` or ``bomb_exploded``;
@@ -182,19 +187,19 @@ def bomb_events(docs: DataFrame, event: str) -> DataFrame:
             cols.append(ev[c].alias(c))
         else:
             cols.append(r[c].alias(c))
-    return docs.select("id", "map_name", F.explode("rounds").alias("r")).select("id", "map_name", *cols)
+    return docs.select("id", "map_name", *carry, F.explode("rounds").alias("r")).select("id", "map_name", *cols, *carry)
 
 
-def bomb_planted(docs: DataFrame) -> DataFrame:
-    return bomb_events(docs, "bomb_planted")
+def bomb_planted(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return bomb_events(docs, "bomb_planted", carry)
 
 
-def bomb_defused(docs: DataFrame) -> DataFrame:
-    return bomb_events(docs, "bomb_defused")
+def bomb_defused(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return bomb_events(docs, "bomb_defused", carry)
 
 
-def bomb_exploded(docs: DataFrame) -> DataFrame:
-    return bomb_events(docs, "bomb_exploded")
+def bomb_exploded(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return bomb_events(docs, "bomb_exploded", carry)
 
 
 # Column order of each silver table.

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roundlake.functions.timefn import utc_date
 from roundlake.operators import flatten
 from roundlake.operators.merge import rows_with_new_keys
 from roundlake.plans.bronze import bronze_documents
@@ -16,26 +17,48 @@ from roundlake.sources.lakehouse import Lakehouse
 SILVER = "silver"
 
 
-def publish_table(lake: Lakehouse, docs: DataFrame, name: str, flatten_fn: Callable[[DataFrame], DataFrame]) -> None:
+ARRIVAL_PERIOD = "arrival_period"
+# Length of the arrival periods silver tables are stored by ("year", "quarter",
+# "month" or "week"): choose it so one period of one table is a few hundred
+# MB or more.  Shorter periods make the anti-join of a daily run read less.
+DEFAULT_ARRIVAL_GRAIN = "year"
+
+
+def storage_partitions(name: str) -> tuple[str, ...]:
+    """Folders a silver table is stored in: map (where it has one), then arrival period."""
+    return ("map_name", ARRIVAL_PERIOD) if name in flatten.MAP_PARTITIONED else (ARRIVAL_PERIOD,)
+
+
+def publish_table(lake: Lakehouse, docs: DataFrame, name: str, flatten_fn: Callable[..., DataFrame],
+                  grain: str = DEFAULT_ARRIVAL_GRAIN) -> None:
     """Add the rows of matches the silver table does not hold yet.
 
     Documents are anti-joined on id against the table *before* they are
     flattened, so a run only unnests new matches rather than all history.
+    Rows are stored by the arrival period (``grain``) of their document.
+    Bronze holds an id only from its first arrival day, so earlier rows of a
+    batch's ids can only sit in partitions of the batch's own periods: the
+    anti-join reads just those partitions (the period semi-join is pruned
+    at run time), never the whole table's ids.  Keep ``grain`` fixed for a
+    table's lifetime.
     """
-    docs = docs.where(F.col("id").isNotNull())
+    period = F.trunc(utc_date("received_at"), grain)
+    docs = docs.where(F.col("id").isNotNull()).withColumn(ARRIVAL_PERIOD, period)
+    carry = (ARRIVAL_PERIOD,)
     if not lake.exists(SILVER, name):
-        partitions = ("map_name",) if name in flatten.MAP_PARTITIONED else ()
-        lake.create(flatten_fn(docs), SILVER, name, partitions)
+        lake.create(flatten_fn(docs, carry=carry), SILVER, name, storage_partitions(name))
         return
-    held = lake.read(SILVER, name).select("id")
-    lake.append(flatten_fn(rows_with_new_keys(docs, held, "id")), SILVER, name)
+    batch_periods = docs.select(ARRIVAL_PERIOD).distinct()
+    held = lake.read(SILVER, name).select("id", ARRIVAL_PERIOD).join(batch_periods, on=ARRIVAL_PERIOD, how="left_semi")
+    lake.append(flatten_fn(rows_with_new_keys(docs, held, "id"), carry=carry), SILVER, name)
 
 
-def publish_silver(lake: Lakehouse, bronze: DataFrame, tables: tuple[str, ...] | None = None) -> None:
+def publish_silver(lake: Lakehouse, bronze: DataFrame, tables: tuple[str, ...] | None = None,
+                   grain: str = DEFAULT_ARRIVAL_GRAIN) -> None:
     """Create the silver database if absent and publish each silver table."""
     lake.ensure_database(SILVER)
     for name in tables or tuple(flatten.SILVER_TABLES):
-        publish_table(lake, bronze, name, flatten.SILVER_TABLES[name])
+        publish_table(lake, bronze, name, flatten.SILVER_TABLES[name], grain)
 
 
 def read_silver(lake: Lakehouse, name: str) -> DataFrame:

@@ -59,8 +59,15 @@ class Lakehouse:
         return self.spark.table(self.qualified(layer, name))
 
     def create(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
-        """First load: write ``df`` as a new external table."""
+        """First load: write ``df`` as a new external table.
+
+        Partitioned writes are rebalanced on the partition columns first, so
+        each folder gets a few well-sized files (adaptive execution splits
+        skewed folders and merges small ones) instead of one file per task.
+        """
         self.ensure_database(layer)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.format(self.fmt).option("path", self.path(layer, name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -75,8 +82,10 @@ class Lakehouse:
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Add rows to an existing table; columns are matched by name."""
-        writer = df.write.format(self.fmt).mode("append").option("path", self.path(layer, name))
         partitions = self.partition_columns(layer, name)
+        if partitions:
+            df = df.hint("rebalance", *partitions)
+        writer = df.write.format(self.fmt).mode("append").option("path", self.path(layer, name))
         if partitions:
             writer = writer.partitionBy(*partitions)
         writer.saveAsTable(self.qualified(layer, name))
