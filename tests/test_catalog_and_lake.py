@@ -106,3 +106,9 @@ def test_calibration_csv(spark, tmp_path):
     (tmp_path / "maps.csv").write_text(",EndX,EndY,ResX,ResY,StartX,StartY\nde_test,100,200,1024,1024,-50,-60\n")
     row = calibration_csv(spark, str(tmp_path / "maps.csv")).first()
     assert tuple(row) == ("de_test", 100, 200, 1024, 1024, -50, -60)
+
+
+def test_result_page_urls(spark):
+    urls = [r["url"] for r in catalog.result_page_urls(spark, team_id=7421).orderBy("url").collect()]
+    assert len(urls) == 4
+    assert "https://stats.example.test/results?offset=200&content=demo&content=vod&team=7421" in urls

@@ -96,3 +96,15 @@ def test_correlation_matches_brute_force(spark, small_dir):
             xc, yc = x - x.mean(), y - y.mean()
             expected = float((xc * yc).sum() / np.sqrt((xc * xc).sum() * (yc * yc).sum()))
             assert abs(got[(a, b)] - expected) < 1e-9
+
+
+def test_model_fingerprint_follows_content_not_order(spark):
+    from roundlake.operators.models import content_fingerprint
+
+    rows = [("a", 1, 0.5), ("b", 2, None), ("c", 3, 1.5)]
+    df = spark.createDataFrame(rows, "id string, k int, v double")
+    same = spark.createDataFrame(list(reversed(rows)), "id string, k int, v double").repartition(3)
+    changed = spark.createDataFrame(rows[:2] + [("c", 3, 1.25)], "id string, k int, v double")
+    assert content_fingerprint(df, "p") == content_fingerprint(same, "p")
+    assert content_fingerprint(df, "p") != content_fingerprint(changed, "p")
+    assert content_fingerprint(df, "p") != content_fingerprint(df, "q")
