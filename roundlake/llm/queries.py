@@ -12,6 +12,7 @@ from roundlake.llm.near_dedup import near_duplicates
 from roundlake.llm.packing import pack_documents
 from roundlake.llm.sampling import fold
 from roundlake.llm.token_counts import context_limits, length_histogram
+from roundlake.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -50,3 +51,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     filters = fit_language_filters(docs.where(fold(F.col("doc_id"), 3) != 1))
     found = identify_languages(docs, filters)
     return found.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two of three folds of the labelled ones."""
+    docs = read(spark, data_dir, "documents")
+    labels = read(spark, data_dir, "labels").where(fold(F.col("doc_id"), 3) != 1)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
+    held_out = (fold(F.col("doc_id"), 3) == 1).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
