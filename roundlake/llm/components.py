@@ -40,3 +40,38 @@ def component_ids(links: DataFrame) -> DataFrame:
         before = state
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (the root) for nodes that each have one ``parent`` smaller than themselves.
+
+    Every round doubles the distance that each node looks ahead.
+    """
+    known = stored(parents.select("node", F.col("parent").alias("component")), "trees")
+    while True:
+        ahead = known.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        moved = stored(known.join(ahead, "component", "left"), "trees")
+        known = moved.select("node", F.coalesce("next", "component").alias("component"))
+        if moved.where("next IS NOT NULL").isEmpty():
+            return known
+
+
+def component_of(rows: DataFrame, node: str, groups: DataFrame, name: str) -> DataFrame:
+    """Add the component of the column ``node`` as ``name``; a node that ``groups`` lacks is its own."""
+    found = groups.select(F.col("node").alias(node), F.col("component").alias("found_component"))
+    return rows.join(found, node, "left").withColumn(name, F.coalesce("found_component", node)).drop("found_component")
+
+
+def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after joining those that ``links`` (a, b) connect.
+
+    Only the links between groups are searched for components, and they are few.
+    """
+    between = component_of(component_of(links, "a", groups, "u"), "b", groups, "v").where("u != v")
+    between = stored(between.select(F.col("u").alias("a"), F.col("v").alias("b")).distinct(), "group-links")
+    if between.isEmpty():
+        return groups
+    merged = component_ids(between)
+    moved = component_of(groups, "component", merged, "to")
+    alone = merged.join(groups, "node", "left_anti")
+    return stored(moved.select("node", F.col("to").alias("component")).union(alone.select("node", "component")), "groups")

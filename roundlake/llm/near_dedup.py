@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roundlake.llm.components import component_ids
+from roundlake.llm.components import component_of, merged_groups, tree_roots
 from roundlake.llm.storage import stored
 from roundlake.llm.words import mix, shingle_sets, split_words, text_chunks
 
@@ -108,6 +108,12 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: i
     return both.mapInPandas(confirm, "a long, b long")
 
 
+def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose members lie in different groups."""
+    both = component_of(component_of(pairs, "a", groups, "group_a"), "b", groups, "group_b")
+    return both.where("group_a != group_b").select("a", "b")
+
+
 def near_duplicates(
     docs: DataFrame,
     percent: int = 75,
@@ -121,10 +127,10 @@ def near_duplicates(
     Returns one row per input row: the id, ``n_shingles`` (size of its set), ``component_id`` (the
     smallest id it is linked with, directly or through others) and ``kept`` (whether that is its own).
 
-    Documents with equal sets are one class and only its smallest id is compared with others.  In
-    every band bucket, all members are compared with its smallest.  Then members of the same bucket
-    that still lie in different components are compared with one another, so no candidate is left out,
-    and large groups of copies need no comparisons within the group.  ``tolerance`` is how far an
+    Documents with equal sets are one class and only its smallest id is compared with others.  Members
+    of a band bucket are compared with its smallest one, the hub.  Then members of the same bucket that
+    still lie in different groups are compared with one another, so no candidate is left out, and large
+    groups of copies need no comparisons within the group.  ``tolerance`` is how far an
     estimate may lie below the threshold before a pair is dropped unseen (over four standard errors).
 
     Texts without words (NULL, empty, white space) have an empty set and are linked with nothing.
@@ -155,16 +161,14 @@ def near_duplicates(
         similar = estimated_similarity(F.col("a.low_bits"), F.col("b.low_bits")) >= percent / 100 - tolerance
         return joined.where(sizes_fit & similar).select("p.a", "p.b")
 
-    to_hubs = buckets.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = stored(confirmed(likely(to_hubs), in_buckets, percent, shingle_words), "confirmed")
-    groups = stored(component_ids(links), "groups")
+    # Each document first meets the smallest hub of its buckets, then the hubs it isn't grouped with yet.
+    to_hubs = buckets.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    links = confirmed(likely(to_hubs.groupBy("a").agg(F.min("b").alias("b"))), in_buckets, percent, shingle_words)
+    groups = tree_roots(links.select(F.col("a").alias("node"), F.col("b").alias("parent")))
+    groups = merged_groups(groups, confirmed(likely(apart(to_hubs, groups).distinct()), in_buckets, percent, shingle_words))
 
-    # Buckets whose members still belong to different components.
-    grouped = stored(
-        buckets.join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("band", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component")),
-        "grouped-buckets",
-    )
+    # Then the members of a bucket that still belong to different groups meet one another.
+    grouped = stored(component_of(buckets, "doc_id", groups, "component"), "grouped-buckets")
     mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
     mixed = mixed.where("low < high AND members > 2").select("band")
     open_buckets = grouped.join(mixed, "band", "left_semi").join(sizes_and_bits, "doc_id")
@@ -178,9 +182,7 @@ def near_duplicates(
         & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
         & (estimated_similarity(F.col("a.low_bits"), F.col("b.low_bits")) >= percent / 100 - tolerance),
     ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    more = stored(confirmed(rest, in_buckets, percent, shingle_words), "confirmed")
-    if not more.isEmpty():
-        groups = component_ids(links.union(more))
+    groups = merged_groups(groups, confirmed(rest, in_buckets, percent, shingle_words))
 
     found = members.join(groups, F.col("first_id") == F.col("node"), "left")
     component = F.coalesce("component", "first_id", "doc_id")
