@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roundlake.llm.interpolation import score_texts
 from roundlake.llm.language import fit_language_filters, identify_languages
 from roundlake.llm.line_dedup import remove_shared_lines
 from roundlake.llm.mixing import mix_sources
 from roundlake.llm.near_dedup import near_duplicates
+from roundlake.llm.neighbours import nearest_neighbours
 from roundlake.llm.packing import pack_documents
 from roundlake.llm.sampling import fold
 from roundlake.llm.token_counts import context_limits, length_histogram
@@ -60,3 +62,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(docs, fit_toxicity(docs, labels))
     held_out = (fold(F.col("doc_id"), 3) == 1).alias("held_out")
     return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model learned from six of seven folds."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", (fold(F.col("doc_id"), 7) != 2).alias("training"))
+    scored = score_texts(docs)
+    return scored.select("doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_neighbours(read(spark, data_dir, "embeddings"))
