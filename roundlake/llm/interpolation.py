@@ -81,9 +81,11 @@ def range_starts(grams: np.ndarray, ranges: int) -> np.ndarray:
     return np.append(np.searchsorted(grams, edges), len(grams))
 
 
-def corpus_counts(chunks: DataFrame, ranges: int) -> DataFrame:
+def corpus_counts(chunks: DataFrame, ranges: int, texts_per_word: bool = False) -> DataFrame:
     """The training counts of every chunk's words (size 1) and pairs (size 2), per range of hashes.
 
+    With ``texts_per_word``, only words are counted, once for each text that has them.
+
     ``counts`` are in the order of the chunk's own sorted hashes.  Each range also gives one row without
     a chunk: its tokens and its distinct grams in the training texts.
     """
@@ -94,8 +96,12 @@ def corpus_counts(chunks: DataFrame, ranges: int) -> DataFrame:
                 tokens = read_tokens(row.packed, np.asarray(row.lengths))
                 learns = np.repeat(np.asarray(row.training, dtype=float), np.diff(tokens.bounds))
                 rows = []
-                for size, grams, place in ((1, tokens.words, tokens.word), (2, tokens.pairs, tokens.pair)):
-                    counts = np.bincount(place, weights=learns, minlength=len(grams)).astype("<u4")
+                asked_for = [(1, tokens.words, tokens.word, learns), (2, tokens.pairs, tokens.pair, learns)]
+                if texts_per_word:
+                    used = np.unique(tokens.owners() * len(tokens.words) + tokens.word)
+                    asked_for = [(1, tokens.words, used % len(tokens.words), np.asarray(row.training, dtype=float)[used // len(tokens.words)])]
+                for size, grams, place, times in asked_for:
+                    counts = np.bincount(place, weights=times, minlength=len(grams)).astype("<u4")
                     starts = range_starts(grams, ranges)
                     for number in np.flatnonzero(np.diff(starts)).tolist():
                         part = slice(starts[number], starts[number + 1])

@@ -13,6 +13,7 @@ from roundlake.llm.near_dedup import near_duplicates
 from roundlake.llm.neighbours import nearest_neighbours
 from roundlake.llm.packing import pack_documents
 from roundlake.llm.sampling import fold
+from roundlake.llm.search import search_similar
 from roundlake.llm.token_counts import context_limits, length_histogram
 from roundlake.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -74,3 +75,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return nearest_neighbours(read(spark, data_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches by BM25 of every twentieth document."""
+    return search_similar(read(spark, data_dir, "documents"))
