@@ -22,7 +22,7 @@ from roundlake.llm.words import mix, shingle_sets, split_words, text_chunks
 ROWS = 5  # minima in a band
 BANDS = 38  # a pair of similarity 0.75 shares a band with probability 0.99997
 LOW_BITS = 2  # bits kept of each minimum
-MINIMA = 192  # BANDS * ROWS, rounded up to whole 64-bit words
+MINIMA = 640  # the first BANDS * ROWS make the bands, all make the estimate: its standard error is 0.02
 PLANE_WORDS = MINIMA // 64
 
 # One random multiplier and offset for each minimum.
@@ -36,8 +36,8 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over a set of shingles."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(MINIMA, 0xFFFFFFFF, dtype=np.uint32)
-    for begin in range(0, len(values), 2048):
-        part = values[begin : begin + 2048]
+    for begin in range(0, len(values), 256):
+        part = values[begin : begin + 256]
         np.minimum(least, (MULTIPLIERS[:, None] * part[None, :] + OFFSETS[:, None]).min(axis=1), out=least)
     return least
 
@@ -88,24 +88,35 @@ def estimated_similarity(one: Column, other: Column) -> Column:
     return ((1 - differing / MINIMA) - chance) / (1 - chance)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Those of the candidate ``pairs`` (a, b) whose full sets reach the similarity."""
+def compared(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """The ``pairs`` (a, b) with ``common``, how many shingles their full sets share, and whether they are ``similar``."""
     both = (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     )
 
-    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in text_chunks(batch, "text_a"):
-                keep = []
+                rows = []
                 lefts, rights = (shingle_sets(split_words(part[c]), shingle_words) for c in ("text_a", "text_b"))
-                for left, right in zip(lefts, rights):
+                for a, b, left, right in zip(part["a"], part["b"], lefts, rights):
                     common = len(np.intersect1d(left, right, assume_unique=True))
-                    keep.append(100 * common >= percent * (len(left) + len(right) - common))
-                yield part.loc[keep, ["a", "b"]]
+                    rows.append((a, b, common, 100 * common >= percent * (len(left) + len(right) - common)))
+                yield pd.DataFrame(rows, columns=["a", "b", "common", "similar"])
+
+    return both.mapInPandas(compare, "a long, b long, common long, similar boolean")
+
 
-    return both.mapInPandas(confirm, "a long, b long")
+def could_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can reach the similarity, given what each shares with its ``reference`` set.
+
+    If both were compared with the same set, they share no more than the smaller of their parts within
+    it and the smaller of their parts outside it.
+    """
+    one, other = ({c: F.col(f"{side}.{c}") for c in ("n", "reference", "common")} for side in (a, b))
+    most = F.least(one["common"], other["common"]) + F.least(one["n"] - one["common"], other["n"] - other["common"])
+    return (one["reference"] != other["reference"]) | (100 * most >= percent * (one["n"] + other["n"] - most))
 
 
 def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -118,7 +129,7 @@ def near_duplicates(
     docs: DataFrame,
     percent: int = 75,
     shingle_words: int = 5,
-    tolerance: float = 0.17,
+    tolerance: float = 0.085,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -150,7 +161,8 @@ def near_duplicates(
     placed = first.select("doc_id", F.explode("bands").alias("band"))
     hubs = placed.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("band", "hub")
     buckets = stored(placed.join(hubs, "band"), "buckets")
-    sizes_and_bits = first.select("doc_id", F.col("n_shingles").alias("n"), "low_bits")
+    sketched = first.select("doc_id", F.col("n_shingles").alias("n"), "low_bits", "bands")
+    sizes_and_bits = sketched.drop("bands")
     in_buckets = stored(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
 
     def likely(pairs: DataFrame) -> DataFrame:
@@ -163,15 +175,25 @@ def near_duplicates(
 
     # Each document first meets the smallest hub of its buckets, then the hubs it isn't grouped with yet.
     to_hubs = buckets.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    links = confirmed(likely(to_hubs.groupBy("a").agg(F.min("b").alias("b"))), in_buckets, percent, shingle_words)
-    groups = tree_roots(links.select(F.col("a").alias("node"), F.col("b").alias("parent")))
-    groups = merged_groups(groups, confirmed(likely(apart(to_hubs, groups).distinct()), in_buckets, percent, shingle_words))
+    first_hub = to_hubs.groupBy("a").agg(F.min("b").alias("b"))
+    met = stored(compared(first_hub, in_buckets, percent, shingle_words), "first-hubs")
+    groups = tree_roots(met.where("similar").select(F.col("a").alias("node"), F.col("b").alias("parent")))
+    others = likely(apart(to_hubs, groups).distinct())
+    groups = merged_groups(groups, compared(others, in_buckets, percent, shingle_words).where("similar"))
 
     # Then the members of a bucket that still belong to different groups meet one another.
     grouped = stored(component_of(buckets, "doc_id", groups, "component"), "grouped-buckets")
     mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
     mixed = mixed.where("low < high AND members > 2").select("band")
-    open_buckets = grouped.join(mixed, "band", "left_semi").join(sizes_and_bits, "doc_id")
+    references = met.select(F.col("a").alias("doc_id"), F.col("b").alias("met"), "common")
+    open_buckets = (
+        grouped.join(mixed, "band", "left_semi")
+        .join(sketched, "doc_id")
+        .join(references, "doc_id", "left")
+        .select("*", F.coalesce("met", "doc_id").alias("reference"), F.coalesce("common", "n").alias("shared"))
+        .drop("met", "common")
+        .withColumnRenamed("shared", "common")
+    )
     a, b = open_buckets.alias("a"), open_buckets.alias("b")
     rest = a.join(
         b,
@@ -180,9 +202,11 @@ def near_duplicates(
         & (F.col("a.component") != F.col("b.component"))
         & (F.col("b.doc_id") != F.col("b.hub"))
         & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-        & (estimated_similarity(F.col("a.low_bits"), F.col("b.low_bits")) >= percent / 100 - tolerance),
-    ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    groups = merged_groups(groups, confirmed(rest, in_buckets, percent, shingle_words))
+        & could_be_similar("a", "b", percent)
+        & (estimated_similarity(F.col("a.low_bits"), F.col("b.low_bits")) >= percent / 100 - tolerance)
+        & (F.array_intersect("a.bands", "b.bands")[0] == F.col("a.band")),  # once, in the first shared bucket
+    ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    groups = merged_groups(groups, compared(stored(rest, "pairs"), in_buckets, percent, shingle_words).where("similar"))
 
     found = members.join(groups, F.col("first_id") == F.col("node"), "left")
     component = F.coalesce("component", "first_id", "doc_id")
