@@ -26,7 +26,9 @@ def first_appearances(df: DataFrame, columns: tuple[str, ...], order_by: tuple[s
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), key.alias("first")) for c in columns])
         ).alias("e")
     ).select("e.*")
-    return long.groupBy("column_name", "value").agg(F.min("first").alias("first"))
+    firsts = long.groupBy("column_name", "value").agg(F.min("first").alias("first"))
+    # Copies of a row can hold different values; the value itself settles which comes first.
+    return firsts.withColumn("first", F.struct("first", "value"))
 
 
 def ordered_codes(distinct_values: DataFrame, group: str, order: str, partitions: int | None = None) -> DataFrame:

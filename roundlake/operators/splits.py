@@ -18,6 +18,20 @@ def hash_fraction(seed: int, *keys: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(_BUCKETS)) / F.lit(float(_BUCKETS))
 
 
+# Multiples of this, modulo 1, spread evenly over the unit interval however many there are.
+GOLDEN_RATIO = 0.6180339887498949
+
+
+def spread_split(df: DataFrame, group: str, index: str, test_share: float = 0.25, seed: int = 0) -> DataFrame:
+    """Like ``hash_split`` for single rows, but with close to ``test_share`` of every group's rows in test.
+
+    A group's rows start at a random point and step through the unit interval by their ``index``, so even
+    small tables get the wanted share.
+    """
+    place = (hash_fraction(seed, group) + F.col(index) * F.lit(GOLDEN_RATIO)) % 1
+    return df.withColumn("split", F.when(place < F.lit(test_share), F.lit("test")).otherwise(F.lit("train")))
+
+
 def hash_split(df: DataFrame, keys: tuple[str, ...], test_share: float = 0.25, seed: int = 0) -> DataFrame:
     """Add ``split``: ``'test'`` for about ``test_share`` of the key values, else ``'train'``."""
     side = F.when(hash_fraction(seed, *keys) < F.lit(test_share), F.lit("test")).otherwise(F.lit("train"))

@@ -116,7 +116,7 @@ def pixel_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration transposed: one row per parameter, one column per map."""
     cal = _calibration(spark, data_dir)
-    maps = sorted(r[0] for r in cal.select("map_name").distinct().limit(10_000).collect())
+    maps = sorted(r[0] for r in cal.select("map_name").distinct().collect())
     long = cal.unpivot("map_name", list(cleaning.CALIBRATION_COLUMNS), "parameter", "value")
     wide = long.groupBy("parameter").pivot("map_name", maps).agg(F.first("value"))
     return wide.select("parameter", *[F.col(f"`{m}`").cast("int").alias(m) for m in maps])

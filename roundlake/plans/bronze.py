@@ -21,10 +21,17 @@ def bronze_ingest(lake: Lakehouse, docs: DataFrame) -> None:
     """Load a delivery (one or more daily batches) into the bronze table.
 
     Accepted rows are appended; refused rows (NULL id, or an id that an
-    earlier batch or the table already holds) are written to the quarantine
-    table of this run.
+    earlier batch or the table already holds) are added to the quarantine
+    table.  They are written first, while the bronze table still shows what it
+    held before this delivery.
+
+    All copies of a match go to one file, so a stream over the table's files
+    sees them together.
     """
-    accepted = accept_documents(docs)
+    counted = accept_documents(docs, with_copies=True)
+    accepted = (
+        counted.where("copies = 1").unionByName(counted.where("copies > 1").repartition("id")).select(*docs.columns)
+    )
     refused = reject_documents(docs)
     if lake.exists(BRONZE, MATCHES):
         held = lake.read(BRONZE, MATCHES).select("id")
@@ -32,11 +39,19 @@ def bronze_ingest(lake: Lakehouse, docs: DataFrame) -> None:
         known = accepted.join(held.distinct(), on="id", how="left_semi").select(
             "id", "received_at", "source_file", F.lit("known_id").alias("reason")
         )
-        refused = refused.unionByName(known)
+        add_rows(lake, refused.unionByName(known), QUARANTINE)
         lake.append(new, BRONZE, MATCHES)
     else:
+        add_rows(lake, refused, QUARANTINE)
         lake.create(accepted, BRONZE, MATCHES)
-    lake.overwrite(refused, BRONZE, QUARANTINE)
+
+
+def add_rows(lake: Lakehouse, rows: DataFrame, name: str) -> None:
+    """Append to a bronze table, or create it."""
+    if lake.exists(BRONZE, name):
+        lake.append(rows, BRONZE, name)
+    else:
+        lake.create(rows, BRONZE, name)
 
 
 def bronze_documents(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

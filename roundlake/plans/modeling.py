@@ -144,8 +144,9 @@ def label_decode(spark: SparkSession, data_dir: str, settings: AnalysisSettings
 
 def _split(encoded: DataFrame, settings: AnalysisSettings, by_match: bool = False) -> DataFrame:
     rest = encoded.where(F.col("part") == "rest").drop("part")
-    keys = ("id",) if by_match else ROW_KEY
-    return splits.hash_split(rest, keys, settings.test_share, settings.split_seed)
+    if by_match:
+        return splits.hash_split(rest, ("id",), settings.test_share, settings.split_seed)
+    return splits.spread_split(rest, *ROW_KEY, settings.test_share, settings.split_seed)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -211,7 +212,8 @@ def train_models(spark: SparkSession, data_dir: str, settings: AnalysisSettings
     split_rows = _split(prep.encoded, settings)
     train = split_rows.where(F.col("split") == "train")
     key = models.content_fingerprint(
-        train.drop("split"), repr(models.SHALLOW), repr(models.DEEP), str(models.MISSING_SENTINEL)
+        train.drop("split"), models.content_fingerprint(prep.dictionary),
+        repr(models.SHALLOW), repr(models.DEEP), str(models.MISSING_SENTINEL),
     )
     folder = f"{model_root or default_model_root(spark)}/{key}"
     shallow, deep = fit_or_load(spark, train, prep.dictionary, folder)

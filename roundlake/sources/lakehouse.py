@@ -36,10 +36,10 @@ class Lakehouse:
         )
 
     def exists(self, layer: str, name: str) -> bool:
-        """True when the table is in the catalog, or its folder holds a committed load.
+        """True when the table is in the catalog, or its folder holds readable files.
 
-        A folder written by an earlier session is registered again from its
-        files, so a restarted job sees the tables it already wrote.
+        A folder written by an earlier session is registered again with all its
+        partitions, so a restarted job sees the rows it already wrote.
         """
         if self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
             return True
@@ -52,6 +52,8 @@ class Lakehouse:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, name)} USING {self.fmt} "
             f"LOCATION '{self.path(layer, name)}'"
         )
+        if self.partition_columns(layer, name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} RECOVER PARTITIONS")
         return True
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -90,12 +92,5 @@ class Lakehouse:
             writer = writer.partitionBy(*partitions)
         writer.saveAsTable(self.qualified(layer, name))
 
-    def overwrite(self, df: DataFrame, layer: str, name: str) -> None:
-        """Replace a table's content (used for per-run reports such as quarantine)."""
-        self.ensure_database(layer)
-        df.write.format(self.fmt).mode("overwrite").option("path", self.path(layer, name)).saveAsTable(
-            self.qualified(layer, name)
-        )
-
     def row_count(self, layer: str, name: str) -> DataFrame:
         return self.read(layer, name).agg(F.count(F.lit(1)).alias("row_count"))
