@@ -92,5 +92,12 @@ class Lakehouse:
             writer = writer.partitionBy(*partitions)
         writer.saveAsTable(self.qualified(layer, name))
 
+    def overwrite(self, df: DataFrame, layer: str, name: str) -> None:
+        """Replace a table's content (used for per-run reports such as scored matches)."""
+        self.ensure_database(layer)
+        df.write.format(self.fmt).mode("overwrite").option("path", self.path(layer, name)).saveAsTable(
+            self.qualified(layer, name)
+        )
+
     def row_count(self, layer: str, name: str) -> DataFrame:
         return self.read(layer, name).agg(F.count(F.lit(1)).alias("row_count"))
