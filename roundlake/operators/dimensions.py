@@ -1,33 +1,20 @@
-"""Small dimension tables joined to fact rows: map calibration and landmarks."""
+"""Small dimension tables joined to fact rows: map calibration and landmarks.
+
+Spark broadcasts them by their size in bytes (``spark.sql.autoBroadcastJoinThreshold``).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables are broadcast only when their row count is proven small.
-DIMENSION_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    table is left unhinted and Spark plans a shuffle join (or broadcasts at
-    run time when adaptive execution measures it as small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 CALIBRATION_COLUMNS = ("start_x", "start_y", "end_x", "end_y", "res_x", "res_y")
 
 
 def with_calibration(df: DataFrame, calibration: DataFrame) -> DataFrame:
     """Left-join each row's own map calibration; unknown or NULL maps give NULLs."""
     cal = calibration.select("map_name", *CALIBRATION_COLUMNS)
-    return df.join(bounded_broadcast(cal), on="map_name", how="left")
+    return df.join(cal, on="map_name", how="left")
 
 
 def landmark_arrays(landmarks: DataFrame) -> DataFrame:
@@ -40,8 +27,8 @@ def landmark_arrays(landmarks: DataFrame) -> DataFrame:
 def nearest_landmark_columns(df: DataFrame, landmarks: DataFrame, x: str, y: str) -> DataFrame:
     """Add ``landmark`` and ``distance``: the map landmark closest to ``(x, y)``.
 
-    Each row is matched against its map's landmark list, broadcast to every
-    task, so the fact rows are never shuffled.  Distances are Euclidean with no
+    Each row is matched against its map's landmark list, which Spark broadcasts
+    while it is small, so the fact rows stay in place.  Distances are Euclidean with no
     limit; equal distances go to the lowest ordinal.  Both columns are NULL when
     a coordinate is NULL or the map has no landmarks.
     """
@@ -57,7 +44,7 @@ def nearest_landmark_columns(df: DataFrame, landmarks: DataFrame, x: str, y: str
         )
     )
     best = F.when(px.isNotNull() & py.isNotNull(), best)
-    joined = df.join(bounded_broadcast(landmark_arrays(landmarks)), on="map_name", how="left")
+    joined = df.join(landmark_arrays(landmarks), on="map_name", how="left")
     labelled = joined.select(*[F.col(c) for c in df.columns], best.alias("_best"))
     return labelled.select(
         *[F.col(c) for c in df.columns],

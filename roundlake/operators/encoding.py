@@ -13,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roundlake.operators.dimensions import bounded_broadcast
-
-DICTIONARY_ROW_LIMIT = 2_000_000
-
 
 def first_appearances(df: DataFrame, columns: tuple[str, ...], order_by: tuple[str, ...]) -> DataFrame:
     """One row per (column, value), NULL included, with the smallest row key holding it."""
@@ -49,7 +45,8 @@ def ordered_codes(distinct_values: DataFrame, group: str, order: str, partitions
     pieces = ranked.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = ranked.join(bounded_broadcast(offsets.select(group, "_part", "_offset", "_start")), on=[group, "_part"])
+    # Sorted ranges share at most one group with the next, so offsets has no more rows than partitions and groups.
+    joined = ranked.join(F.broadcast(offsets.select(group, "_part", "_offset", "_start")), on=[group, "_part"])
     return joined.withColumn("code", (F.col("_offset") + F.col("_pos") - F.col("_start")).cast("int")).drop(
         "_part", "_pos", "_offset", "_start"
     )
@@ -66,12 +63,11 @@ def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
     return {r["column_name"]: r["n"] for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def _entries(dictionary: DataFrame, column: str, size: int) -> DataFrame:
-    """One column's dictionary entries, broadcast when its known size is within the bound."""
-    entries = dictionary.where(F.col("column_name") == F.lit(column)).select(
+def _entries(dictionary: DataFrame, column: str) -> DataFrame:
+    """One column's entries; Spark broadcasts those of a stored dictionary while its files are small."""
+    return dictionary.where(F.col("column_name") == F.lit(column)).select(
         F.col("value").alias("_value"), F.col("code").alias("_code")
     )
-    return F.broadcast(entries) if size <= DICTIONARY_ROW_LIMIT else entries
 
 
 def label_encode(df: DataFrame, dictionary: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -79,7 +75,7 @@ def label_encode(df: DataFrame, dictionary: DataFrame, columns: tuple[str, ...])
     sizes = dictionary_sizes(dictionary)
     out = df
     for c in columns:
-        entries = _entries(dictionary, c, sizes.get(c, 0))
+        entries = _entries(dictionary, c)
         out = (
             out.join(entries, F.col(c).eqNullSafe(F.col("_value")), "left")
             .withColumn(c, F.coalesce(F.col("_code"), F.lit(sizes.get(c, 0))).cast("int"))
@@ -90,10 +86,9 @@ def label_encode(df: DataFrame, dictionary: DataFrame, columns: tuple[str, ...])
 
 def label_decode(df: DataFrame, dictionary: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Turn codes back into values; a code without an entry (unseen) becomes NULL."""
-    sizes = dictionary_sizes(dictionary)
     out = df
     for c in columns:
-        entries = _entries(dictionary, c, sizes.get(c, 0))
+        entries = _entries(dictionary, c)
         out = (
             out.join(entries, F.col(c) == F.col("_code"), "left")
             .withColumn(c, F.col("_value"))

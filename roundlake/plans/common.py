@@ -32,3 +32,13 @@ def delivered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents bronze loading accepts (see ``operators.ingest``)."""
     return accept_documents(delivered_documents(spark, data_dir))
+
+
+def one_document_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One accepted document of each match.
+
+    Only matches accepted in several copies are shuffled to choose one of them.
+    """
+    docs = accept_documents(delivered_documents(spark, data_dir), with_copies=True)
+    single, repeated = (docs.where(c).drop("copies") for c in ("copies = 1", "copies > 1"))
+    return single.unionByName(repeated.dropDuplicates(["id"]))

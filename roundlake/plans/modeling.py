@@ -12,6 +12,7 @@ load the saved models instead of refitting them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -24,7 +25,7 @@ from roundlake.functions.text import blank_to_null
 from roundlake.operators import encoding, models, splits, stats
 from roundlake.plans.analysis import clean_kills
 from roundlake.plans.common import run_lakehouse
-from roundlake.session import shared_folder
+from roundlake.session import scratch_folder, shared_folder
 from roundlake.sources.lakehouse import Lakehouse
 
 STRING_FEATURES = ("killer_team", "killed_team", "killer_name", "killed_name", "weapon_name", "team_t_name", "team_ct_name")
@@ -120,7 +121,10 @@ def prepare(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEF
     # Feature rows are written once to the checkpoint folder; the dictionary
     # fit and the encoding both read them instead of recomputing the cleaning.
     parts = with_holdout(feature_target(spark, data_dir, settings), holdout_id).checkpoint(eager=True)
-    dictionary = encoding.label_dictionary(parts.where(F.col("part") == "rest"), STRING_FEATURES, ROW_KEY).checkpoint(eager=True)
+    dictionary = encoding.label_dictionary(parts.where(F.col("part") == "rest"), STRING_FEATURES, ROW_KEY)
+    path = scratch_folder(spark, "dictionary")
+    dictionary.write.parquet(path)
+    dictionary = spark.read.parquet(path)
     encoded = encoding.label_encode(parts, dictionary, STRING_FEATURES).checkpoint(eager=True)
     return Prepared(encoded, dictionary)
 
@@ -164,15 +168,23 @@ def match_train_test_split(spark: SparkSession, data_dir: str, settings: Analysi
 
 @dataclass
 class TrainedModels:
+    """Split rows and the models for them; each model is fitted and saved when first asked for."""
+
     split_rows: DataFrame
     dictionary: DataFrame
     holdout: DataFrame
-    shallow: PipelineModel
-    deep: PipelineModel
     folder: str
 
+    def path(self, name: str) -> str:
+        """Folder of the saved model ``name`` (``shallow`` or ``deep``)."""
+        params = {"shallow": models.SHALLOW, "deep": models.DEEP}[name]
+        train = self.split_rows.where(F.col("split") == "train")
+        return _saved_once(
+            train.sparkSession, f"{self.folder}/{name}", lambda path: models.fit(train, FEATURES, params).write().overwrite().save(path)
+        )
+
     def model(self, name: str) -> PipelineModel:
-        return {"shallow": self.shallow, "deep": self.deep}[name]
+        return PipelineModel.load(self.path(name))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -187,27 +199,18 @@ def default_model_root(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/roundlake/models"
 
 
-def fit_or_load(spark: SparkSession, train: DataFrame, dictionary: DataFrame, folder: str) -> tuple[PipelineModel, PipelineModel]:
-    """Load both models from ``folder`` if a complete save is there, else fit and save them.
-
-    The dictionary is saved beside the models; a completion marker is
-    written last, so a half-written folder is never loaded.
-    """
-    marker = f"{folder}/_complete"
-    if _exists(spark, marker):
-        return PipelineModel.load(f"{folder}/shallow"), PipelineModel.load(f"{folder}/deep")
-    shallow = models.fit(train, FEATURES, models.SHALLOW)
-    deep = models.fit(train, FEATURES, models.DEEP)
-    shallow.write().overwrite().save(f"{folder}/shallow")
-    deep.write().overwrite().save(f"{folder}/deep")
-    dictionary.write.mode("overwrite").parquet(f"{folder}/dictionary")
-    spark.range(1).write.mode("overwrite").parquet(marker)
-    return PipelineModel.load(f"{folder}/shallow"), PipelineModel.load(f"{folder}/deep")
+def _saved_once(spark: SparkSession, path: str, save: Callable[[str], None]) -> str:
+    """Call ``save`` for ``path`` unless it finished before; a marker written last tells."""
+    marker = f"{path}_complete"
+    if not _exists(spark, marker):
+        save(path)
+        spark.range(1).write.mode("overwrite").parquet(marker)
+    return path
 
 
 def train_models(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS,
                  model_root: str | None = None) -> TrainedModels:
-    """Prepare rows, split them, and fit (or load) both models for those exact rows."""
+    """Prepare and split rows; the models belong to those exact rows and this dictionary."""
     prep = prepare(spark, data_dir, settings)
     split_rows = _split(prep.encoded, settings)
     train = split_rows.where(F.col("split") == "train")
@@ -216,9 +219,9 @@ def train_models(spark: SparkSession, data_dir: str, settings: AnalysisSettings
         repr(models.SHALLOW), repr(models.DEEP), str(models.MISSING_SENTINEL),
     )
     folder = f"{model_root or default_model_root(spark)}/{key}"
-    shallow, deep = fit_or_load(spark, train, prep.dictionary, folder)
+    dictionary = _saved_once(spark, f"{folder}/dictionary", prep.dictionary.write.mode("overwrite").parquet)
     holdout = prep.encoded.where(F.col("part") == "holdout").drop("part")
-    return TrainedModels(split_rows, spark.read.parquet(f"{folder}/dictionary"), holdout, shallow, deep, folder)
+    return TrainedModels(split_rows, spark.read.parquet(dictionary), holdout, folder)
 
 
 def _fitted(spark: SparkSession, data_dir: str, name: str, settings: AnalysisSettings) -> DataFrame:
@@ -266,7 +269,7 @@ def win_chance_eval(spark: SparkSession, data_dir: str, settings: AnalysisSettin
     """Test rows with their true outcome and the deep model's win chance."""
     run = train_models(spark, data_dir, settings)
     test = run.split_rows.where(F.col("split") == "test")
-    return models.score(run.deep, test, FEATURES).select(*ROW_KEY, "winner", "win_chance")
+    return models.score(run.model("deep"), test, FEATURES).select(*ROW_KEY, "winner", "win_chance")
 
 
 def eval_preview(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS, n: int = 5) -> DataFrame:
@@ -276,13 +279,13 @@ def eval_preview(spark: SparkSession, data_dir: str, settings: AnalysisSettings
 
 def impurity_importance(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Normalised impurity importance of the 18 features in the shallow model."""
-    return models.impurity_importance(spark, train_models(spark, data_dir, settings).shallow, FEATURES)
+    return models.impurity_importance(spark, train_models(spark, data_dir, settings).model("shallow"), FEATURES)
 
 
 def gain_importance(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Mean gain per split for each feature the deep model uses."""
     run = train_models(spark, data_dir, settings)
-    return models.gain_importance(spark, f"{run.folder}/deep", FEATURES)
+    return models.gain_importance(spark, run.path("deep"), FEATURES)
 
 
 def rank_importances(importances: DataFrame) -> DataFrame:
@@ -299,19 +302,17 @@ def ranked_importances(spark: SparkSession, data_dir: str, settings: AnalysisSet
 SCORED_COLUMNS = ("id", "kill_index", "killer_name", "killed_name", "weapon_name", "winner", "model", "win_chance")
 
 
-def score_match(spark: SparkSession, rows: DataFrame, model_folder: str) -> DataFrame:
+def score_match(rows: DataFrame, run: TrainedModels) -> DataFrame:
     """Score encoded rows with the saved deep model and decode them with the saved dictionary."""
-    deep = PipelineModel.load(f"{model_folder}/deep")
-    dictionary = spark.read.parquet(f"{model_folder}/dictionary")
-    scored = models.score(deep, rows, FEATURES)
-    return encoding.label_decode(scored, dictionary, STRING_FEATURES)
+    scored = models.score(run.model("deep"), rows, FEATURES)
+    return encoding.label_decode(scored, run.dictionary, STRING_FEATURES)
 
 
 def score_holdout_match(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS,
                         lake: Lakehouse | None = None) -> DataFrame:
     """Held-out match scored by the saved deep model: truth, predicted class and win chance per kill."""
     run = train_models(spark, data_dir, settings)
-    scored = score_match(spark, run.holdout, run.folder).select(*SCORED_COLUMNS)
+    scored = score_match(run.holdout, run).select(*SCORED_COLUMNS)
     lake = run_lakehouse(spark, lake)
     lake.overwrite(scored, "gold", "holdout_scores")
     return lake.read("gold", "holdout_scores")
@@ -331,3 +332,12 @@ def correct_low_chance_predictions(spark: SparkSession, data_dir: str, settings:
 def low_chance_outcome_weapons(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Outcome and trimmed weapon name of each low-chance held-out kill."""
     return low_win_chance(spark, data_dir, settings).select("winner", blank_to_null("weapon_name").alias("weapon_name"))
+
+
+def low_chance_map_points(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Victim positions of the low-chance held-out kills, ``r`` when the victim played for the focus team, else ``b``."""
+    low = low_win_chance(spark, data_dir, settings).select(*ROW_KEY)
+    kills = clean_kills(spark, data_dir, settings).join(low, list(ROW_KEY), "left_semi").dropDuplicates(list(ROW_KEY))
+    color = F.when(F.col("killed_team") == settings.focus_team, "r").otherwise("b")
+    points = kills.select(*ROW_KEY, F.col("victim_x").alias("x"), F.col("victim_y").alias("y"), color.alias("color"))
+    return low.join(points, list(ROW_KEY))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roundlake.operators import models
 from roundlake.plans import modeling
+from roundlake.session import shared_folder
 from tests.conftest import data_root
 
 
@@ -34,21 +36,26 @@ def test_probabilities_and_accuracy(spark, run):
 
 
 def test_importances(spark, run):
-    imp = modeling.models.impurity_importance(spark, run.shallow, modeling.FEATURES).collect()
+    imp = modeling.models.impurity_importance(spark, run.model("shallow"), modeling.FEATURES).collect()
     assert len(imp) == 18 and all(r["importance"] >= 0 for r in imp)
     assert abs(sum(r["importance"] for r in imp) - 1.0) < 1e-6
-    gain = modeling.models.gain_importance(spark, f"{run.folder}/deep", modeling.FEATURES).collect()
+    gain = modeling.models.gain_importance(spark, run.path("deep"), modeling.FEATURES).collect()
     assert 0 < len(gain) <= 18 and all(r["importance"] > 0 for r in gain)
     ranked = modeling.rank_importances(spark.createDataFrame(gain)).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
     assert all(a["importance"] >= b["importance"] for a, b in zip(ranked, ranked[1:]))
 
 
-def test_saved_model_scores_identically(spark, run):
-    reloaded = PipelineModel.load(f"{run.folder}/deep")
-    a = models.score(run.deep, run.holdout, modeling.FEATURES).select("id", "kill_index", "win_chance")
-    b = models.score(reloaded, run.holdout, modeling.FEATURES).select("id", "kill_index", "win_chance")
-    assert a.exceptAll(b).count() == 0
+def test_saved_model_scores_like_the_fitted_one(spark, run):
+    few = models.TreeParams("few", 3, 3, 0.3)
+    fitted = models.fit(run.split_rows.where(F.col("split") == "train"), modeling.FEATURES, few)
+    path = f"{shared_folder(spark)}/few-trees-{uuid.uuid4().hex[:8]}"
+    fitted.save(path)
+    a, b = (
+        models.score(m, run.holdout, modeling.FEATURES).select("id", "kill_index", "win_chance")
+        for m in (fitted, PipelineModel.load(path))
+    )
+    assert a.count() > 0 and a.exceptAll(b).count() == 0
 
 
 def test_low_chance_filters(spark):
@@ -59,3 +66,14 @@ def test_low_chance_filters(spark):
     assert low.count() == scored.where(F.col("win_chance") < 0.7).count()
     correct = modeling.correct_low_chance_predictions(spark, d)
     assert correct.count() == low.where(F.col("winner") == F.col("model")).count()
+
+
+def test_low_chance_points_are_cleaned_kills(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    points = modeling.low_chance_map_points(spark, d).collect()
+    assert len(points) == modeling.low_win_chance(spark, d).count() > 0
+    cleaned = {
+        (k["id"], k["kill_index"], k["victim_x"], k["victim_y"], "r" if k["killed_team"] == "ONYX" else "b")
+        for k in modeling.clean_kills(spark, d).collect()
+    }
+    assert set(map(tuple, points)) <= cleaned
