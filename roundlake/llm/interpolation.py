@@ -184,13 +184,14 @@ def fit_mixture(cells: pd.DataFrame, distinct: int, rounds: int = 60) -> np.ndar
 
 
 def score_texts(
-    docs: DataFrame, training: str = "training", held_out_every: int = 4, most_chars: int = 8_000_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, training: str = "training", held_out_every: int = 1, most_chars: int = 8_000_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Log10 probability of every whole text under a model of the rows where ``training`` is true.
 
     Returns the id, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score`` (this model).  All training
-    texts are counted.  The mixture weights come from one in ``held_out_every`` chunks of texts.
+    texts are counted, and all of them shape the mixture weights, so the scores don't depend on how the
+    rows are partitioned.  A larger ``held_out_every`` learns the weights from one in so many chunks only.
 
     NULL and empty texts consist of the end token.  NULL in ``training`` counts as false.  Without
     training texts all tokens are unknown and scores are 0.  Repeated rows are counted and scored each.

@@ -151,6 +151,13 @@ def test_base_score_is_exact_and_the_mixture_predicts_better(docs, texts):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_scores_do_not_depend_on_chunks(docs):
+    """All training texts shape the mixture, in however many chunks they are."""
+    marked = docs.withColumn("training", F.col("doc_id") % 4 != 1)
+    one, many = ({r.doc_id: r.score for r in score_texts(rows, most_chars=size).collect()} for rows, size in ((marked.coalesce(1), 8_000_000), (marked, 5_000)))
+    assert many == pytest.approx(one, rel=1e-9)
+
+
 def test_mixture_weights_are_shares():
     import pandas as pd
 
