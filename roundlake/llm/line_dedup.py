@@ -3,11 +3,14 @@
 A line is boilerplate when it occurs on many sites, however often each site repeats it.  HyperLogLog
 sketches of the sites count them in one aggregation, with small mergeable state per line.  Lines whose
 estimate lies near the threshold are counted again exactly, so the decision itself is exact.
+
+A text copied to many sites has shared lines as well.  They are told from boilerplate by the documents
+around them, so copies stay whole and short documents still lose their boilerplate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundlake.llm.storage import stored
@@ -46,6 +49,27 @@ def site_spread(occurrences: DataFrame, min_sites: int, sketch_bits: int = 10, m
     return estimates.where(~is_near).unionByName(exact.where(F.col("sites") >= min_sites))
 
 
+def boilerplate(hits: DataFrame) -> DataFrame:
+    """The shared lines that belong to different texts rather than to copies of one: ``line``.
+
+    ``hits`` has a row for each shared ``line`` of a document ``row``, with the ``chars`` it takes there,
+    the document's ``size`` and its first and last other line.  A line is boilerplate if at least half
+    of its documents consist mostly of lines of their own, or if both their first and their last lines
+    differ in at least half of them.  The latter finds notices that only occur on short pages.
+    """
+    shared_part = F.sum("chars").over(Window.partitionBy("row"))
+    return (
+        hits.withColumn("is_own", (2 * shared_part <= F.col("size")).cast("int"))
+        .groupBy("line")
+        .agg(
+            F.count("*").alias("docs"), F.sum("is_own").alias("own"),
+            F.approx_count_distinct("first").alias("firsts"), F.approx_count_distinct("last").alias("lasts"),
+        )
+        .where("2 * own >= docs OR 2 * least(firsts, lasts) >= docs AND least(firsts, lasts) > 1")
+        .select("line")
+    )
+
+
 def remove_shared_lines(
     docs: DataFrame,
     min_sites: int = 8,
@@ -59,31 +83,52 @@ def remove_shared_lines(
 
     Returns the columns of ``docs`` with the cleaned text, and ``removed_lines``, the number of lines
     taken out.  Lines are compared without surrounding spaces; those under ``min_chars`` characters
-    stay.  A document that would lose more than the share ``max_removed`` of its characters stays as
-    it is: it is a copy of a whole text rather than a text with boilerplate, and finding copies is the
-    task of near-duplicate detection.
+    stay.  Boilerplate goes from every document, however little remains.  Shared lines that come from
+    copies of one text go too, unless a document would lose more than the share ``max_removed`` of its
+    characters: then it is such a copy itself, and finding copies is the task of near-duplicate detection.
 
     NULL texts stay NULL and NULL sites don't count towards a line's spread.  Repeated rows are each
     cleaned alike.  An empty table gives an empty result.
     """
     doc_lines = F.filter(text_lines(F.col(text_col)), lambda line: F.length(F.trim(line)) >= min_chars)
-    keys = F.array_distinct(F.transform(doc_lines, line_key))
+    found = F.transform(doc_lines, lambda line: F.struct(line_key(line).alias("line"), (F.length(line) + 1).alias("chars")))
     occurrences = stored(
-        docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.explode(keys).alias("line")), "line-sites"
+        docs.select(
+            F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.length(text_col).alias("size"),
+            F.monotonically_increasing_id().alias("row"), found.alias("found"),
+        )
+        .withColumn("ends", F.array(*[F.get("found", at)["line"] for at in (F.lit(0), F.lit(1), F.size("found") - 1, F.size("found") - 2)]))
+        .select("id", "site", "size", "row", "ends", F.explode("found").alias("found"))
+        .select("id", "site", "size", "row", "ends", "found.*"),
+        "line-sites",
     )
     shared = site_spread(occurrences.select("line", "site"), min_sites)
-    hits = occurrences.join(shared, "line", "left_semi").groupBy("id").agg(F.collect_set("line").alias("shared"))
+
+    def other(at: int) -> Column:
+        return F.when(F.col("ends")[at] != F.col("line"), F.col("ends")[at]).otherwise(F.col("ends")[at + 1])
+
+    hits = stored(
+        occurrences.join(shared, "line", "left_semi")
+        .groupBy("row", "line")
+        .agg(F.first("id").alias("id"), F.first("size").alias("size"), F.sum("chars").alias("chars"), F.first(other(0)).alias("first"), F.first(other(2)).alias("last")),
+        "shared-lines",
+    )
+    always = boilerplate(hits).withColumn("always", F.col("line"))
+    of_docs = hits.select("id", "line").join(always, "line", "left").groupBy("id").agg(F.collect_set("line").alias("shared"), F.collect_set("always").alias("always"))
     text = F.col("doc")[text_col]
     lines = text_lines(text)
-    kept = F.filter(lines, lambda line: (F.length(F.trim(line)) < min_chars) | ~F.array_contains(F.col("shared"), line_key(line)))
-    cleaned = F.array_join(F.col("kept"), "\n")
-    is_cleaned = F.col("kept").isNotNull() & (F.length(cleaned) >= (1 - max_removed) * F.length(text))
+
+    def without(keys: str) -> Column:
+        return F.filter(lines, lambda line: (F.length(F.trim(line)) < min_chars) | ~F.array_contains(F.col(keys), line_key(line)))
+
+    is_copy = F.length(F.array_join("kept", "\n")) < (1 - max_removed) * F.length(text)
     return (
         docs.select(F.struct("*").alias("doc"))
-        .join(hits, F.col("doc")[id_col].eqNullSafe(F.col("id")), "left")
-        .withColumn("kept", F.when(F.col("shared").isNotNull(), kept))
+        .join(of_docs, F.col("doc")[id_col].eqNullSafe(F.col("id")), "left")
+        .withColumn("kept", F.when(F.col("shared").isNotNull(), without("shared")))
+        .withColumn("kept", F.when(is_copy, without("always")).otherwise(F.col("kept")))
         .select(
-            *[F.when(is_cleaned, cleaned).otherwise(text).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns],
-            F.when(is_cleaned, F.size(lines) - F.size("kept")).otherwise(0).alias("removed_lines"),
+            *[F.coalesce(F.array_join("kept", "\n"), text).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns],
+            F.coalesce(F.size(lines) - F.when(F.col("kept").isNotNull(), F.size("kept")), F.lit(0)).alias("removed_lines"),
         )
     )

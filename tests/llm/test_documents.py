@@ -57,6 +57,19 @@ def test_lines_on_many_sites_go_and_whole_copies_stay(spark):
     assert all(found[i].text == text and found[i].removed_lines == 0 for i, text, _ in rows[12:])
 
 
+def test_boilerplate_goes_from_short_documents_too(spark):
+    """Made-up pages: one notice on long and short pages, one on short pages only, and a copied text."""
+    notice, missing = "all rights reserved by nobody at all", "this page has moved to another place, please look for it there"
+    body = "a long line that only this document number {} has in the whole table"
+    copied = "\n".join(f"sentence {i} of a text that was copied to every site" for i in range(6))
+    rows = [(i, f"{body.format(i)}\n{notice}", f"site{i}") for i in range(12)]
+    rows += [(20 + i, f"page {i}\n{notice}", f"site{i}") for i in range(3)]
+    rows += [(40 + i, f"the title of the page {i}\n{missing}", f"site{i}") for i in range(12)]
+    rows += [(60 + i, f"{copied}\n{notice}", f"site{i}") for i in range(10)]
+    found = {r.doc_id: r.text for r in remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: copied if i >= 60 else text.split("\n")[0] for i, text, _ in rows}
+
+
 def test_encoder_gives_the_tokenizers_ids(texts):
     odd = ["It's DON'T x<|endoftext|>y", "Σίσυφος ΟΔΟΣ İstanbul", "a\x1cb \x85 12½", "é ﬁ ŉ ''s", *texts.values()]
     encoder = WordEncoder(tokenizer_json(), most_words=50)
