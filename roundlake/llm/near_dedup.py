@@ -24,10 +24,13 @@ BANDS = 38  # a pair of similarity 0.75 shares a band with probability 0.99997
 LOW_BITS = 2  # bits kept of each minimum
 MINIMA = 640  # the first BANDS * ROWS make the bands, all make the estimate: its standard error is 0.02
 PLANE_WORDS = MINIMA // 64
+SMALL_SET = 20  # sets up to this size are compared without an estimate
 
-# One random multiplier and offset for each minimum.
-_draws = np.random.default_rng(20_111).integers(0, 1 << 32, size=(2, MINIMA), dtype=np.uint32)
+# One random multiplier, offset and seed for each minimum.
+_random = np.random.default_rng(20_111)
+_draws = _random.integers(0, 1 << 32, size=(2, MINIMA), dtype=np.uint32)
 MULTIPLIERS, OFFSETS = _draws[0] | np.uint32(1), _draws[1]
+SEEDS = _random.integers(0, 1 << 64, size=MINIMA, dtype=np.uint64)
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, low_bits array<long>, bands array<long>"
 
@@ -43,8 +46,13 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def pack_low_bits(least: np.ndarray) -> np.ndarray:
-    """The low bits of the minima, all lowest bits first, then all second ones, as 64-bit integers."""
-    planes = [np.packbits(((least >> np.uint32(bit)) & np.uint32(1)).astype(np.uint8)) for bit in range(LOW_BITS)]
+    """The low bits of the minima, all lowest bits first, then all second ones, as 64-bit integers.
+
+    Each minimum is mixed with its own seed first.  The low bits of a product depend only on the low bits
+    of its factors, so two shingles would otherwise agree by chance in all minima or in none.
+    """
+    mixed = mix(least.astype(np.uint64) ^ SEEDS)
+    planes = [np.packbits(((mixed >> np.uint64(bit)) & np.uint64(1)).astype(np.uint8)) for bit in range(LOW_BITS)]
     return np.concatenate(planes).view(np.int64)
 
 
@@ -88,6 +96,12 @@ def estimated_similarity(one: Column, other: Column) -> Column:
     return ((1 - differing / MINIMA) - chance) / (1 - chance)
 
 
+def looks_similar(a: str, b: str, least: float) -> Column:
+    """Whether the estimate reaches ``least``; small sets always pass, as comparing them costs little."""
+    is_small = F.greatest(f"{a}.n", f"{b}.n") <= SMALL_SET
+    return is_small | (estimated_similarity(F.col(f"{a}.low_bits"), F.col(f"{b}.low_bits")) >= least)
+
+
 def compared(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """The ``pairs`` (a, b) with ``common``, how many shingles their full sets share, and whether they are ``similar``."""
     both = (
@@ -170,8 +184,7 @@ def near_duplicates(
         a, b = sizes_and_bits.alias("a"), sizes_and_bits.alias("b")
         joined = pairs.alias("p").join(a, F.col("p.a") == F.col("a.doc_id")).join(b, F.col("p.b") == F.col("b.doc_id"))
         sizes_fit = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
-        similar = estimated_similarity(F.col("a.low_bits"), F.col("b.low_bits")) >= percent / 100 - tolerance
-        return joined.where(sizes_fit & similar).select("p.a", "p.b")
+        return joined.where(sizes_fit & looks_similar("a", "b", percent / 100 - tolerance)).select("p.a", "p.b")
 
     # Each document first meets the smallest hub of its buckets, then the hubs it isn't grouped with yet.
     to_hubs = buckets.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
@@ -203,7 +216,7 @@ def near_duplicates(
         & (F.col("b.doc_id") != F.col("b.hub"))
         & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
         & could_be_similar("a", "b", percent)
-        & (estimated_similarity(F.col("a.low_bits"), F.col("b.low_bits")) >= percent / 100 - tolerance)
+        & looks_similar("a", "b", percent / 100 - tolerance)
         & (F.array_intersect("a.bands", "b.bands")[0] == F.col("a.band")),  # once, in the first shared bucket
     ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
     groups = merged_groups(groups, compared(stored(rest, "pairs"), in_buckets, percent, shingle_words).where("similar"))

@@ -14,7 +14,7 @@ from roundlake.llm.interpolation import fit_mixture, score_texts
 from roundlake.llm.language import fit_language_filters, identify_languages
 from roundlake.llm.line_dedup import remove_shared_lines
 from roundlake.llm.mixing import mix_sources, mixed_documents
-from roundlake.llm.near_dedup import minima, near_duplicates
+from roundlake.llm.near_dedup import minima, near_duplicates, pack_low_bits
 from roundlake.llm.packing import pack_documents
 from roundlake.llm.search import search_similar
 from roundlake.llm.token_counts import context_limits, length_histogram
@@ -45,6 +45,16 @@ def test_minima_estimate_similarity():
     assert abs(same - 0.8) < 0.12
 
 
+def test_low_bits_estimate_similarity_of_small_sets():
+    """Three quarters of the shingles are shared; the estimate must not fall below the tolerance."""
+    draw = np.random.default_rng(5)
+    for _ in range(300):
+        shingles = draw.integers(0, 1 << 63, 8, dtype=np.uint64)
+        one, other = (np.unpackbits(pack_low_bits(minima(part)).view(np.uint8)).reshape(2, -1) for part in (shingles[:7], shingles[1:]))
+        agreeing = (one == other).all(axis=0).mean()
+        assert (agreeing - 0.25) / 0.75 > 0.75 - 0.085
+
+
 def test_lines_on_many_sites_go_and_whole_copies_stay(spark):
     shared = "all rights reserved by nobody at all"
     body = "a long line that only this document number {} has in the whole table"
