@@ -38,9 +38,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and one row of each id.
+
+    Only texts of ids that occur more than once are gathered by id.
+    """
+    found = near_duplicates(docs).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = stored(found.where("doc_id IS NOT NULL AND (NOT kept OR rows > 1)"), "copies")
+    single = docs.join(affected, "doc_id", "left_anti").select(docs.columns)
+    repeated = affected.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

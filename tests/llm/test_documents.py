@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from roundlake.llm.interpolation import fit_mixture, score_texts
 from roundlake.llm.language import fit_language_filters, identify_languages
 from roundlake.llm.line_dedup import remove_shared_lines
@@ -243,3 +244,8 @@ def test_repeated_rows(docs, texts):
     twice = docs.union(docs)
     assert near_duplicates(twice).count() == mix_sources(twice).count() == 2 * len(texts)
     assert remove_shared_lines(twice).count() == score_toxicity(twice, ToxicityModel()).count() == 2 * len(texts)
+
+
+def test_one_row_of_each_document_stays(spark, docs):
+    once, twice = (sorted(r.doc_id for r in drop_near_copies(spark, rows, "").collect()) for rows in (docs, docs.union(docs)))
+    assert twice == once and len(set(once)) == len(once)
