@@ -53,7 +53,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights."""
-    return with_length(mixed_documents(docs))
+    return with_length(mixed_documents(docs, whole_texts=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -116,11 +116,13 @@ def mix_sources(
     ).orderBy("finish_time", id_col)
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole_texts: bool = False, **settings) -> DataFrame:
     """The documents of the mix: a text taken twice comes twice, one taken in part keeps its first words.
 
     Columns are those of ``docs``.  Takes the settings of ``mix_sources``.  Words taken from rows that
     share an id are spread evenly over these rows.  A cut text has its words joined by single spaces.
+    With ``whole_texts`` no text is cut: one that would be taken in part comes whole or not at all,
+    whichever is nearer, so sources meet their targets nearly.
     """
     shares = (
         mix_sources(docs, id_col=id_col, text_col=text_col, **settings)
@@ -128,6 +130,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(F.floor(F.sum("taken") / F.count("*")).alias("taken"), F.max("size").alias("size"))
         .where("taken > 0")
     )
+    if whole_texts:
+        shares = shares.withColumn("taken", F.round(F.try_divide("taken", "size")).cast("long") * F.col("size")).where("taken > 0")
     doc_text = F.col("doc")[text_col]
     rest = F.col("taken") - F.col("copy") * F.col("size")
     first_words = F.array_join(F.slice(F.regexp_extract_all(doc_text, F.lit(WORD), F.lit(0)), F.lit(1), rest.cast("int")), " ")

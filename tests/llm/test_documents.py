@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_copies
+from corpus_pipeline import drop_near_copies, mix_to_weights
 from roundlake.llm.interpolation import fit_mixture, score_texts
 from roundlake.llm.language import fit_language_filters, identify_languages
 from roundlake.llm.line_dedup import remove_shared_lines
@@ -249,3 +249,8 @@ def test_repeated_rows(docs, texts):
 def test_one_row_of_each_document_stays(spark, docs):
     once, twice = (sorted(r.doc_id for r in drop_near_copies(spark, rows, "").collect()) for rows in (docs, docs.union(docs)))
     assert twice == once and len(set(once)) == len(once)
+
+
+def test_mix_takes_whole_texts(spark, docs, texts):
+    mixed = mix_to_weights(spark, docs, "").collect()
+    assert mixed and all(row.text == texts[row.doc_id] for row in mixed)
