@@ -14,6 +14,7 @@ from roundlake.llm.neighbours import nearest_neighbours
 from roundlake.llm.packing import pack_documents
 from roundlake.llm.sampling import fold
 from roundlake.llm.search import search_similar
+from roundlake.llm.similarity_join import similar_sets
 from roundlake.llm.token_counts import context_limits, length_histogram
 from roundlake.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -48,6 +49,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read(spark, data_dir, "documents"))
 
 
+def nearly_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents with nearly equal three-word runs that each document belongs to."""
+    return similar_sets(read(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from two of three folds of the labelled ones."""
     docs = read(spark, data_dir, "documents")
