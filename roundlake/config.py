@@ -8,6 +8,10 @@ results site's base address are parameters; each job accepts an
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import TYPE_CHECKING
+
+if TYPE_CHECKING:
+    from roundlake.sources.lakehouse import Lakehouse
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,8 @@ class AnalysisSettings:
     split_seed: int = 0
     # Threshold below which a scored kill counts as a low win chance.
     low_chance_threshold: float = 0.7
+    # Where the cleaned kills are stored (see plans.gold); without it, jobs clean the raw documents.
+    lake: Lakehouse | None = None
 
 
 DEFAULT_SETTINGS = AnalysisSettings()

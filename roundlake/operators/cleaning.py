@@ -129,16 +129,22 @@ def pixel_columns(df: DataFrame) -> DataFrame:
 def clean_kills(
     frame: DataFrame, calibration: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Cleaned kill rows of the focus map.
+    """Cleaned kill rows of the focus map, which is kept before any trimming, so the filter reaches the scan."""
+    return cleaned(filter_map(frame, settings.focus_map), calibration, settings)
 
-    In order: keep the map (before any trimming, so the filter reaches the
-    scan), label the round winner from the raw names, flag assists,
+
+def cleaned(
+    frame: DataFrame, calibration: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Cleaned kill rows of all maps in ``frame``; columns in ``carry`` are appended unchanged.
+
+    In order: label the round winner from the raw names, flag assists,
     canonicalise team names, turn sides into CT flags, project positions to
     pixels with the map's own calibration, and strip every remaining string
     column (empty becomes NULL).  All of it is one projection after the
     calibration lookup.
     """
-    df = with_calibration(filter_map(frame, settings.focus_map), calibration)
+    df = with_calibration(frame, calibration)
     winner = is_focus(round_winner_team("winner_side", "team_ct_name", "team_t_name"), settings.focus_team, settings.aliases)
     pixels = pixel_expressions()
     replaced: dict[str, Column] = {
@@ -160,4 +166,4 @@ def clean_kills(
             cols.append(blank_to_null(c).alias(c))
         else:
             cols.append(F.col(c))
-    return df.select(*cols, winner.alias("winner"), has_value("assister_name").alias("has_assist"))
+    return df.select(*cols, winner.alias("winner"), has_value("assister_name").alias("has_assist"), *carry)

@@ -17,6 +17,7 @@ from roundlake.functions.text import blank_to_null, clean_string_columns
 from roundlake.operators import cleaning, flatten
 from roundlake.operators.dimensions import nearest_landmark_columns, with_calibration
 from roundlake.operators.ingest import accept_documents
+from roundlake.plans import gold
 from roundlake.plans.bronze import bronze_ingest
 from roundlake.plans.common import accepted_documents, delivered_documents, run_lakehouse
 from roundlake.plans.silver import publish_silver, read_silver
@@ -123,7 +124,12 @@ def calibration_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_kills(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Cleaned kill rows of the focus map (see ``operators.cleaning.clean_kills``)."""
+    """Cleaned kill rows of the focus map (see ``operators.cleaning.clean_kills``).
+
+    They are read from the stored table if ``settings`` names its lakehouse.
+    """
+    if settings.lake is not None:
+        return gold.read_clean_kills(settings.lake, settings.focus_map)
     return cleaning.clean_kills(analysis_frame(spark, data_dir), _calibration(spark, data_dir), settings)
 
 

@@ -12,8 +12,9 @@ load the saved models instead of refitting them.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -23,10 +24,13 @@ from pyspark.sql import functions as F
 from roundlake.config import AnalysisSettings, DEFAULT_SETTINGS
 from roundlake.functions.text import blank_to_null
 from roundlake.operators import encoding, models, splits, stats
+from roundlake.operators.merge import insert_only_merge, rows_with_new_keys
+from roundlake.plans import gold
 from roundlake.plans.analysis import clean_kills
-from roundlake.plans.common import run_lakehouse
+from roundlake.plans.common import delivered_documents, run_lakehouse
 from roundlake.session import scratch_folder, shared_folder
 from roundlake.sources.lakehouse import Lakehouse
+from roundlake.sources.tables import MAP_CALIBRATION, read_table
 
 STRING_FEATURES = ("killer_team", "killed_team", "killer_name", "killed_name", "weapon_name", "team_t_name", "team_ct_name")
 FEATURES = (
@@ -130,9 +134,11 @@ def prepare(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEF
 
 
 def label_dictionary(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Codes of each string feature's values in order of first appearance in the training matches."""
-    parts = with_holdout(feature_target(spark, data_dir, settings))
-    return encoding.label_dictionary(parts.where(F.col("part") == "rest"), STRING_FEATURES, ROW_KEY)
+    """Codes of each string feature's values in order of first appearance in the training matches.
+
+    The dictionary is saved in the folder of the models that belong to it, and read from there.
+    """
+    return train_models(spark, data_dir, settings).dictionary
 
 
 def label_encode(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -266,15 +272,16 @@ def model_accuracy_report(spark: SparkSession, data_dir: str, settings: Analysis
 
 
 def win_chance_eval(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Test rows with their true outcome and the deep model's win chance."""
+    """Test rows with their encoded features, true outcome and the deep model's win chance."""
     run = train_models(spark, data_dir, settings)
     test = run.split_rows.where(F.col("split") == "test")
-    return models.score(run.model("deep"), test, FEATURES).select(*ROW_KEY, "winner", "win_chance")
+    return models.score(run.model("deep"), test, FEATURES).select(*ROW_KEY, *FEATURES, "winner", "win_chance")
 
 
 def eval_preview(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS, n: int = 5) -> DataFrame:
     """The first ``n`` evaluation rows in identity order (a top-k, not a full sort)."""
-    return win_chance_eval(spark, data_dir, settings).orderBy(*ROW_KEY).limit(n)
+    rows = win_chance_eval(spark, data_dir, settings).select(*ROW_KEY, "winner", "win_chance")
+    return rows.orderBy(*ROW_KEY).limit(n)
 
 
 def impurity_importance(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -299,7 +306,7 @@ def ranked_importances(spark: SparkSession, data_dir: str, settings: AnalysisSet
     return rank_importances(gain_importance(spark, data_dir, settings))
 
 
-SCORED_COLUMNS = ("id", "kill_index", "killer_name", "killed_name", "weapon_name", "winner", "model", "win_chance")
+SCORES = ("winner", "model", "win_chance")
 
 
 def score_match(rows: DataFrame, run: TrainedModels) -> DataFrame:
@@ -310,9 +317,9 @@ def score_match(rows: DataFrame, run: TrainedModels) -> DataFrame:
 
 def score_holdout_match(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS,
                         lake: Lakehouse | None = None) -> DataFrame:
-    """Held-out match scored by the saved deep model: truth, predicted class and win chance per kill."""
+    """Held-out match scored by the saved deep model: features, truth, predicted class and win chance per kill."""
     run = train_models(spark, data_dir, settings)
-    scored = score_match(run.holdout, run).select(*SCORED_COLUMNS)
+    scored = score_match(run.holdout, run).select(*ROW_KEY, *FEATURES, *SCORES)
     lake = run_lakehouse(spark, lake)
     lake.overwrite(scored, "gold", "holdout_scores")
     return lake.read("gold", "holdout_scores")
@@ -321,7 +328,8 @@ def score_holdout_match(spark: SparkSession, data_dir: str, settings: AnalysisSe
 def low_win_chance(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Held-out kills scored below the low-chance threshold (strictly)."""
     scored = score_holdout_match(spark, data_dir, settings)
-    return scored.where(F.col("win_chance") < F.lit(settings.low_chance_threshold))
+    low = scored.where(F.col("win_chance") < F.lit(settings.low_chance_threshold))
+    return low.select(*ROW_KEY, "killer_name", "killed_name", "weapon_name", *SCORES)
 
 
 def correct_low_chance_predictions(spark: SparkSession, data_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -341,3 +349,59 @@ def low_chance_map_points(spark: SparkSession, data_dir: str, settings: Analysis
     color = F.when(F.col("killed_team") == settings.focus_team, "r").otherwise("b")
     points = kills.select(*ROW_KEY, F.col("victim_x").alias("x"), F.col("victim_y").alias("y"), color.alias("color"))
     return low.join(points, list(ROW_KEY))
+
+
+# Matches that arrive after training --------------------------------------------------------
+
+NEW_MATCH_SCORES = "new_match_scores"
+
+
+def train_on_stored(spark: SparkSession, settings: AnalysisSettings, model_root: str | None = None) -> str:
+    """Fit the deep model on all matches of the stored cleaned kills; returns the folder it is saved in.
+
+    The folder also holds the label dictionary and the ids of these matches.  The same rows are fitted once.
+    """
+    rows = features_and_target(gold.read_clean_kills(settings.lake, settings.focus_map)).checkpoint(eager=True)
+    key = models.content_fingerprint(rows, repr(models.DEEP), str(models.MISSING_SENTINEL))
+    folder = f"{model_root or default_model_root(spark)}/stored-{key}"
+    entries = encoding.label_dictionary(rows, STRING_FEATURES, ROW_KEY)
+    dictionary = _saved_once(spark, f"{folder}/dictionary", entries.write.mode("overwrite").parquet)
+    _saved_once(spark, f"{folder}/matches", rows.select("id").distinct().write.mode("overwrite").parquet)
+
+    def fit(path: str) -> None:
+        encoded = encoding.label_encode(rows, spark.read.parquet(dictionary), STRING_FEATURES).checkpoint(eager=True)
+        models.fit(encoded, FEATURES, models.DEEP).write().overwrite().save(path)
+
+    _saved_once(spark, f"{folder}/deep", fit)
+    return folder
+
+
+def score_stored(spark: SparkSession, settings: AnalysisSettings, folder: str) -> DataFrame:
+    """Score the stored kills of matches that the saved model wasn't trained on, and keep the scores in a gold table.
+
+    Only matches without scores are scored, so later ones change nothing.  Values that the dictionary lacks share one code.
+    """
+    rows = features_and_target(gold.read_clean_kills(settings.lake, settings.focus_map))
+    new = rows_with_new_keys(rows, spark.read.parquet(f"{folder}/matches"))
+    if settings.lake.exists(gold.GOLD, NEW_MATCH_SCORES):
+        new = rows_with_new_keys(new, settings.lake.read(gold.GOLD, NEW_MATCH_SCORES))
+    encoded = encoding.label_encode(new, spark.read.parquet(f"{folder}/dictionary"), STRING_FEATURES)
+    scored = models.score(PipelineModel.load(f"{folder}/deep"), encoded, FEATURES).select(*ROW_KEY, *SCORES)
+    insert_only_merge(settings.lake, scored, gold.GOLD, NEW_MATCH_SCORES)
+    return settings.lake.read(gold.GOLD, NEW_MATCH_SCORES)
+
+
+def score_new_matches(
+    spark: SparkSession,
+    data_dir: str,
+    settings: AnalysisSettings = DEFAULT_SETTINGS,
+    trained_until: dt.datetime = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Train on the matches received before ``trained_until``, then load the later ones and score their kills."""
+    settings = replace(settings, lake=run_lakehouse(spark, settings.lake))
+    calibration = read_table(spark, data_dir, MAP_CALIBRATION)
+    old, new = gold.deliveries_around(delivered_documents(spark, data_dir), trained_until)
+    gold.load_and_publish(settings.lake, old, calibration, settings)
+    folder = train_on_stored(spark, settings)
+    gold.load_and_publish(settings.lake, new, calibration, settings)
+    return score_stored(spark, settings, folder)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class Lakehouse:
@@ -99,5 +98,22 @@ class Lakehouse:
             self.qualified(layer, name)
         )
 
-    def row_count(self, layer: str, name: str) -> DataFrame:
-        return self.read(layer, name).agg(F.count(F.lit(1)).alias("row_count"))
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...]) -> None:
+        """Write ``df`` in place of the partitions it has rows for, creating the table if absent.
+
+        Repeating the call gives the same table, so a load that was cut short can be run again.
+        ``df`` must not read files that are replaced.
+        """
+        if not self.exists(layer, name):
+            self.create(df.limit(0), layer, name, partition_by)
+        writer = df.hint("rebalance", *partition_by).write.format(self.fmt).mode("overwrite").partitionBy(*partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path(layer, name))
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} RECOVER PARTITIONS")
+
+    def empty_partition(self, layer: str, name: str, values: dict[str, object]) -> None:
+        """Leave one partition without rows."""
+        quoted = {column: str(value).replace("\\", "\\\\").replace("'", "\\'") for column, value in values.items()}
+        spec = ", ".join(f"`{column}` = '{value}'" for column, value in quoted.items())
+        table = self.qualified(layer, name)
+        facts = self.spark.sql(f"DESCRIBE EXTENDED {table} PARTITION ({spec})").where("col_name = 'Location'").first()
+        self.read(layer, name).drop(*values).limit(0).write.format(self.fmt).mode("overwrite").save(facts["data_type"])

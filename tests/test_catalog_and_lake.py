@@ -45,7 +45,7 @@ def test_refresh_through_csv_equals_in_memory(spark, odd_dir):
     snapshot = read_table(spark, odd_dir, CATALOG_SNAPSHOT)
     root = scratch(spark)
     write_catalog(snapshot, f"{root}/v1")
-    via_csv = catalog.refresh_catalog_csv(spark, pages, f"{root}/v1", f"{root}/v2")
+    via_csv = catalog.refresh_catalog_csv(spark, pages, f"{root}/v1")
     direct = catalog.refresh_catalog(pages, snapshot)
     assert sorted(map(tuple, via_csv.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
 
