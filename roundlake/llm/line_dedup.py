@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from roundlake.llm.storage import stored
 
+ARTICLE_CHARS = 200  # shared lines of a document that take less are notices, not an article
+
 
 def text_lines(text: Column) -> Column:
     return F.split(text, "\n")
@@ -53,19 +55,24 @@ def boilerplate(hits: DataFrame) -> DataFrame:
     """The shared lines that belong to different texts rather than to copies of one: ``line``.
 
     ``hits`` has a row for each shared ``line`` of a document ``row``, with the ``chars`` it takes there,
-    the document's ``size`` and its first and last other line.  A line is boilerplate if at least half
-    of its documents consist mostly of lines of their own, or if both their first and their last lines
-    differ in at least half of them.  The latter finds notices that only occur on short pages.
+    the document's ``size``, ``site``, and its first and last other line.  A line is boilerplate if at least
+    half of its documents consist mostly of lines of their own.  So are notices that only occur on short
+    pages, if both the first and the last lines of their documents differ in at least half of them.  An article that
+    sites took over can look like that too.  It is told by the length of the shared lines in its documents, and by
+    being on each site about once, where boilerplate recurs.
     """
     shared_part = F.sum("chars").over(Window.partitionBy("row"))
     return (
-        hits.withColumn("is_own", (2 * shared_part <= F.col("size")).cast("int"))
+        hits.withColumn("passage", shared_part)
+        .withColumn("is_own", (2 * F.col("passage") <= F.col("size")).cast("int"))
         .groupBy("line")
         .agg(
             F.count("*").alias("docs"), F.sum("is_own").alias("own"),
             F.approx_count_distinct("first").alias("firsts"), F.approx_count_distinct("last").alias("lasts"),
+            F.approx_count_distinct("site").alias("sites"), F.avg("passage").alias("passage"),
         )
-        .where("2 * own >= docs OR 2 * least(firsts, lasts) >= docs AND least(firsts, lasts) > 1")
+        .withColumn("is_article", (F.col("passage") >= ARTICLE_CHARS) & (F.col("docs") < 2 * F.col("sites")))
+        .where("2 * own >= docs OR 2 * least(firsts, lasts) >= docs AND least(firsts, lasts) > 1 AND NOT is_article")
         .select("line")
     )
 
@@ -110,7 +117,7 @@ def remove_shared_lines(
     hits = stored(
         occurrences.join(shared, "line", "left_semi")
         .groupBy("row", "line")
-        .agg(F.first("id").alias("id"), F.first("size").alias("size"), F.sum("chars").alias("chars"), F.first(other(0)).alias("first"), F.first(other(2)).alias("last")),
+        .agg(F.first("id").alias("id"), F.first("site").alias("site"), F.first("size").alias("size"), F.sum("chars").alias("chars"), F.first(other(0)).alias("first"), F.first(other(2)).alias("last")),
         "shared-lines",
     )
     always = boilerplate(hits).withColumn("always", F.col("line"))

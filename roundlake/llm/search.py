@@ -35,6 +35,7 @@ class Shard:
     common: np.ndarray  # each word's row in ``table``, or -1
     table: np.ndarray  # common words by documents
     highest: np.ndarray  # common words by blocks
+    places: np.ndarray  # word and document of each posting as one ascending number
 
     def best(self, words: np.ndarray, weights: np.ndarray, own: int, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and scores of the best documents but the query's own."""
@@ -50,22 +51,33 @@ class Shard:
         rare_scores[: len(self.ids)][self.ids == own] = -np.inf
         rare_scores[len(self.ids) :] = -np.inf  # the last block may not be full
 
+        def nearly(rows: np.ndarray) -> np.ndarray:
+            """Scores from the table's rounded numbers."""
+            return common_weights @ self.table[np.ix_(common, rows)] + rare_scores[rows]
+
         def exact(rows: np.ndarray) -> np.ndarray:
-            parts = self.table[np.ix_(common, rows)].T * common_weights.astype(float)
-            return np.round(parts.sum(axis=1) + rare_scores[rows], 6)
+            """Scores from the postings, the same for equal texts in any shard."""
+            wanted = at[None, :] * self.table.shape[1] + rows[:, None]
+            found = np.minimum(np.searchsorted(self.places, wanted), len(self.places) - 1)
+            scores = (np.where(self.places[found] == wanted, self.impacts[found], 0.0) * weights).sum(axis=1)
+            return np.where(self.ids[rows] == own, -np.inf, np.round(scores, 6))
 
         # Documents of the most promising blocks set the score that others have to reach.
         common_bounds = common_weights @ self.highest[common]
         limits = rare_scores + np.repeat(common_bounds, BLOCK) * (1 + 1e-5)
         blocks = np.argsort(-limits.reshape(-1, BLOCK).max(axis=1))[: 1 + count // 4]
-        first = exact((blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel())
-        least = max(np.partition(first, -count)[-count], 1e-6)
+        first = nearly((blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel())
+        least = max(np.partition(first, -count)[-count] * (1 - 1e-4), 1e-6)
         rows = np.flatnonzero(limits >= least)
         if len(rows) > len(self.ids) // 8:  # so many that one pass over all is cheaper than picking them
             close = common_weights @ self.table[common] + rare_scores
             if len(close) > count:
                 least = max(least, np.partition(close, -count)[-count])
             rows = np.flatnonzero(close >= least * (1 - 1e-4))
+        else:
+            close = nearly(rows)
+            if len(close) > count:
+                rows = rows[close >= np.partition(close, -count)[-count] * (1 - 1e-4)]
         scores = exact(rows)
         order = np.lexsort((self.ids[rows], -scores))[:count]
         order = order[scores[order] > 0]
@@ -85,7 +97,9 @@ def build_shard(ids: np.ndarray, words: np.ndarray, docs: np.ndarray, impacts: n
     for row, word in enumerate(frequent.tolist()):
         part = slice(begins[word], begins[word + 1])
         table[row, docs[part]] = impacts[part]
-    return Shard(ids, distinct, begins, docs, impacts, common, table, table.reshape(len(frequent), -1, BLOCK).max(axis=2))
+    highest = table.reshape(len(frequent), table.shape[1] // BLOCK, BLOCK).max(axis=2)
+    places = np.repeat(np.arange(len(distinct)), sizes) * table.shape[1] + docs
+    return Shard(ids, distinct, begins, docs, impacts, common, table, highest, places)
 
 
 def numbers(count: int) -> Column:
