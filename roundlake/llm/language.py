@@ -7,12 +7,12 @@ from how full its slice of the filter is, decide the language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from roundlake.llm.sampling import bounded_sample
 from roundlake.llm.words import mix, text_chunks
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 HASHES = 3
 # Everything in ASCII but letters separates words.
 SPACED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
