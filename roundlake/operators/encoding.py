@@ -95,3 +95,19 @@ def label_decode(df: DataFrame, dictionary: DataFrame, columns: tuple[str, ...])
             .drop("_value", "_code")
         )
     return out.select(*df.columns)
+
+
+def new_entries(rows: DataFrame, known: DataFrame | None, columns: tuple[str, ...], order_by: tuple[str, ...]) -> DataFrame:
+    """Codes for the values of ``rows`` that ``known`` lacks, following each column's highest code.
+
+    Returns ``column_name``, ``value``, ``code`` and the fields of ``order_by`` where the value appears first.
+    """
+    firsts = first_appearances(rows, columns, order_by)
+    if known is not None:
+        held = known.select(F.col("column_name").alias("_column"), F.col("value").alias("_value"))
+        firsts = firsts.join(held, (F.col("column_name") == F.col("_column")) & F.col("value").eqNullSafe(F.col("_value")), "left_anti")
+    found = ordered_codes(firsts, "column_name", "first")
+    if known is not None:
+        taken = known.groupBy("column_name").agg((F.max("code") + 1).alias("_taken"))
+        found = found.join(taken, "column_name", "left").withColumn("code", F.col("code") + F.coalesce("_taken", F.lit(0)))
+    return found.select("column_name", "value", F.col("code").cast("int").alias("code"), "first.first.*")

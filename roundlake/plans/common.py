@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roundlake.functions.timefn import utc_date
 from roundlake.operators.ingest import accept_documents
 from roundlake.session import shared_folder
 from roundlake.sources.lakehouse import Lakehouse
@@ -35,10 +37,13 @@ def accepted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_document_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One accepted document of each match.
+    """One accepted document of each match, always the same one.
 
-    Only matches accepted in several copies are shuffled to choose one of them.
+    The choice is made on ids, arrival days and places in the files, so whole documents are read once and
+    only to keep or skip them.
     """
-    docs = accept_documents(delivered_documents(spark, data_dir), with_copies=True)
-    single, repeated = (docs.where(c).drop("copies") for c in ("copies = 1", "copies > 1"))
-    return single.unionByName(repeated.dropDuplicates(["id"]))
+    docs = delivered_documents(spark, data_dir)
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    place = F.struct(utc_date("received_at").alias("day"), "_file", "_row")
+    first = placed.where("id IS NOT NULL").groupBy("id").agg(F.min(place).alias("p")).select("id", "p._file", "p._row")
+    return placed.join(first, ["id", "_file", "_row"], "left_semi").select(*docs.columns)

@@ -49,26 +49,63 @@ def match_scoreboard(spark: SparkSession, data_dir: str, settings: AnalysisSetti
     return scores.withColumn("result", result)
 
 
-def round_state_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often CT wins a round after each combination of deaths on the two sides, per map.
+def round_states(docs: DataFrame) -> DataFrame:
+    """Each kill with its round's deaths on both sides so far, this one included, and whether CT won the round.
 
-    Kills whose victim has no known side change no state.
+    Kills whose victim has no known side change no state and are left out.
     """
-    docs = one_document_per_match(spark, data_dir)
     kills = flatten.kills(docs).where(F.col("killed_side").isin("CT", "T"))
     joined = cleaning.kills_with_rounds(kills, flatten.rounds(docs))
     so_far = Window.partitionBy("id", "round_number").orderBy("kill_index").rowsBetween(Window.unboundedPreceding, 0)
     ct_death = is_ct("killed_side")
-    states = joined.select(
-        "map_name",
+    return joined.select(
+        "map_name", "killer_name", "killer_side", "killed_name", "killed_side",
         F.sum(ct_death).over(so_far).cast("int").alias("ct_deaths"),
         F.sum(1 - ct_death).over(so_far).cast("int").alias("t_deaths"),
         is_ct("winner_side").alias("ct_win"),
     )
+
+
+def state_win_rates(states: DataFrame) -> DataFrame:
+    """Rounds that reached each state of a map, and the share of them that CT won."""
     out = states.groupBy("map_name", "ct_deaths", "t_deaths").agg(F.count("*").alias("rounds"), F.sum("ct_win").alias("ct_wins"))
     return out.withColumn("ct_win_rate", F.col("ct_wins") / F.col("rounds"))
 
 
+def round_state_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often CT wins a round after each combination of deaths on the two sides, per map."""
+    return state_win_rates(round_states(one_document_per_match(spark, data_dir)))
+
+
+def post_plant_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often CT still wins once the bomb is planted, by map, site and deaths on both sides until then.
+
+    Kills are counted inside their document, so only the totals are shuffled.  Rounds whose plant has no time
+    don't count, and neither do kills without one.
+    """
+    docs = one_document_per_match(spark, data_dir)
+    planted = docs.select("map_name", "kills", F.explode("rounds").alias("r")).where(
+        F.col("r.bomb_planted.seconds").isNotNull() & ~F.isnan("r.bomb_planted.seconds")
+    )
+
+    def deaths(side: str) -> Column:
+        def before_plant(kill: Column) -> Column:
+            in_round = kill["round_number"] == F.col("r.number")
+            return in_round & (kill["killed_side"] == side) & (kill["seconds"] <= F.col("r.bomb_planted.seconds"))
+
+        return F.coalesce(flatten.array_length(F.filter("kills", before_plant)), F.lit(0))
+
+    states = planted.select(
+        "map_name", F.col("r.bomb_planted.site").alias("site"), deaths("CT").alias("ct_deaths"), deaths("T").alias("t_deaths"),
+        F.col("r.bomb_defused").isNotNull().alias("defused"), F.col("r.bomb_exploded").isNotNull().alias("exploded"),
+        is_ct("r.winner_side").alias("ct_win"),
+    )
+    out = states.groupBy("map_name", "site", "ct_deaths", "t_deaths").agg(
+        F.count("*").alias("rounds"), F.count_if("defused").alias("defused"), F.count_if("exploded").alias("exploded"), F.sum("ct_win").alias("ct_wins")
+    )
+    return out.withColumn("ct_win_rate", F.col("ct_wins") / F.col("rounds"))
+
+
 def utility_by_landmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smokes and fire grenades by the landmark they land at, with the throwing side's round wins."""
     docs = one_document_per_match(spark, data_dir)
