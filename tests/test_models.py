@@ -10,9 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from roundlake.operators import models
-from roundlake.plans import modeling
+from roundlake.plans import modeling, validation
 from roundlake.session import shared_folder
-from tests.conftest import data_root
+from tests.conftest import data_root, rows_multiset
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +77,25 @@ def test_low_chance_points_are_cleaned_kills(spark):
         for k in modeling.clean_kills(spark, d).collect()
     }
     assert set(map(tuple, points)) <= cleaned
+
+
+def test_unseen_matches_are_scored_by_the_other_folds(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(models, "DEEP", models.TreeParams("deep", 1, 2, 0.3))
+    rows = modeling.feature_target(spark, odd_dir).checkpoint()
+    found = validation.score_unseen(rows, folds=2).checkpoint()
+    keys = ("id", "kill_index", "winner")
+    assert rows_multiset(found.select(*keys).collect()) == rows_multiset(rows.select(*keys).collect())
+    assert found.select("id", "fold").distinct().count() == rows.select("id").distinct().count()
+    assert found.where("win_chance IS NULL OR win_chance NOT BETWEEN 0 AND 1").count() == 0
+    # Turning the outcome of a fold's own matches around changes none of its scores.
+    turned = rows.join(found.where("fold = 0").select("id").distinct().withColumn("own", F.lit(True)), "id", "left")
+    turned = turned.withColumn("winner", F.when(F.col("own"), 1 - F.col("winner")).otherwise(F.col("winner"))).select(*rows.columns)
+    again = validation.score_unseen(turned, folds=2)
+    chances = [df.where("fold = 0").select("id", "kill_index", "win_chance") for df in (found, again)]
+    assert rows_multiset(chances[0].collect()) == rows_multiset(chances[1].collect())
+
+
+def test_single_match_has_no_other_fold_to_learn_from(spark, odd_dir):
+    rows = modeling.feature_target(spark, odd_dir)
+    one = rows.where(F.col("id") == rows.first()["id"])
+    assert {r["win_chance"] for r in validation.score_unseen(one).collect()} == {None}
