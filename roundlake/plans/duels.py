@@ -62,7 +62,6 @@ def player_impact(states: DataFrame) -> DataFrame:
     known = rates.select("map_name", "ct_deaths", "t_deaths", "ct_win_rate").unionByName(
         start.select("map_name", zero.alias("ct_deaths"), zero.alias("t_deaths"), "ct_win_rate")
     )
-    # The few states take the place of rounds first, so the kills meet them with one join on each side of the kill.
     ct_death = (F.col("killed_side") == "CT").cast("int")
     kills = states.withColumns({"ct_before": F.col("ct_deaths") - ct_death, "t_before": F.col("t_deaths") - 1 + ct_death})
     before = known.toDF("map_name", "ct_before", "t_before", "rate_before")
