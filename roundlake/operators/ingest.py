@@ -66,25 +66,38 @@ def accept_documents(docs: DataFrame, with_copies: bool = False) -> DataFrame:
     )
 
 
-def reject_documents(docs: DataFrame) -> DataFrame:
-    """Rows bronze loading refuses, with ``reason`` ``null_id`` or ``known_id``."""
-    first = first_arrivals(docs)
-    known = (
-        with_arrival_day(docs)
-        .join(first, on="id", how="inner")
-        .where(F.col(ARRIVAL_DAY) > F.col("first_day"))
-        .select("id", "received_at", "source_file", F.lit("known_id").alias("reason"))
-    )
-    nulls = docs.where(F.col("id").isNull()).select(
-        "id", "received_at", "source_file", F.lit("null_id").alias("reason")
-    )
-    return nulls.unionByName(known)
+def arrival_decisions(docs: DataFrame, held_ids: DataFrame | None = None) -> DataFrame:
+    """One row per non-null id of a delivery: ``first_day``, ``copies`` on that day, and whether it is ``known`` already.
+
+    ``held_ids`` are the ids that earlier deliveries brought.
+    """
+    first = first_arrivals_with_copies(docs)
+    if held_ids is None:
+        return first.withColumn("known", F.lit(False))
+    held = held_ids.where("id IS NOT NULL").distinct().withColumn("held", F.lit(True))
+    return first.join(held, "id", "left").withColumn("known", F.coalesce("held", F.lit(False))).drop("held")
 
 
-def accept_batch(batch: DataFrame, bronze_ids: DataFrame | None) -> DataFrame:
-    """Rows of one arrival batch that bronze accepts, given the ids it already holds."""
-    from roundlake.operators.merge import rows_with_new_keys
+def refused_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Rows that ``decisions`` refuse, with ``reason`` ``null_id`` or ``known_id``."""
+    thin = docs.select("id", "received_at", "source_file")
+    late = with_arrival_day(thin).join(decisions, "id").where(F.col("known") | (F.col(ARRIVAL_DAY) > F.col("first_day")))
+    nulls = thin.where("id IS NULL").withColumn("reason", F.lit("null_id"))
+    return nulls.unionByName(late.select(*thin.columns, F.lit("known_id").alias("reason")))
+
+
+def accepted_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Whole documents that ``decisions`` accept; copies of one match are moved to one partition.
+
+    Documents are read once and stay where they are read.  Only if some match came in several copies are
+    they read again for these few matches.
+    """
+    new = decisions.where("NOT known")
+
+    def of(ids: DataFrame) -> DataFrame:
+        return with_arrival_day(docs).join(ids, "id").where(F.col(ARRIVAL_DAY) == F.col("first_day")).select(*docs.columns)
 
-    if bronze_ids is None:
-        return batch.where(F.col("id").isNotNull())
-    return rows_with_new_keys(batch, bronze_ids, "id")
+    repeated = new.where("copies > 1")
+    if repeated.isEmpty():
+        return of(new)
+    return of(new.where("copies = 1")).unionByName(of(repeated).repartition("id"))

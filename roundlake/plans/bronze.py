@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundlake.operators.ingest import accept_documents, reject_documents
+from roundlake.operators.ingest import accepted_rows, arrival_decisions, refused_rows
 from roundlake.operators.merge import rows_with_new_keys
 from roundlake.plans.common import accepted_documents, delivered_documents, run_lakehouse
 from roundlake.sources.lakehouse import Lakehouse
@@ -26,23 +26,17 @@ def bronze_ingest(lake: Lakehouse, docs: DataFrame) -> None:
     held before this delivery.
 
     All copies of a match go to one file, so a stream over the table's files
-    sees them together.
+    sees them together.  What to do with each id is decided once, on ids and
+    arrival days alone; documents are then read to be stored.
     """
-    counted = accept_documents(docs, with_copies=True)
-    accepted = (
-        counted.where("copies = 1").unionByName(counted.where("copies > 1").repartition("id")).select(*docs.columns)
-    )
-    refused = reject_documents(docs)
-    if lake.exists(BRONZE, MATCHES):
-        held = lake.read(BRONZE, MATCHES).select("id")
-        new = rows_with_new_keys(accepted, held, "id")
-        known = accepted.join(held.distinct(), on="id", how="left_semi").select(
-            "id", "received_at", "source_file", F.lit("known_id").alias("reason")
-        )
-        add_rows(lake, refused.unionByName(known), QUARANTINE)
-        lake.append(new, BRONZE, MATCHES)
+    loaded = lake.exists(BRONZE, MATCHES)
+    held = lake.read(BRONZE, MATCHES).select("id") if loaded else None
+    decisions = arrival_decisions(docs, held).checkpoint()
+    add_rows(lake, refused_rows(docs, decisions), QUARANTINE)
+    accepted = accepted_rows(docs, decisions)
+    if loaded:
+        lake.append(accepted, BRONZE, MATCHES)
     else:
-        add_rows(lake, refused, QUARANTINE)
         lake.create(accepted, BRONZE, MATCHES)
 
 

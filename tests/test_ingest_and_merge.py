@@ -8,12 +8,12 @@ import uuid
 from pyspark.sql import functions as F
 
 from roundlake.functions.timefn import utc_date
-from roundlake.operators.ingest import accept_documents, reject_documents
+from roundlake.operators.ingest import accept_documents, accepted_rows, arrival_decisions, refused_rows
 from roundlake.operators.merge import insert_only_merge
 from roundlake.plans import bronze, silver
 from roundlake.plans.common import delivered_documents, run_lakehouse
+from roundlake.session import scratch_folder, shared_folder
 from roundlake.sources.lakehouse import Lakehouse
-from roundlake.session import shared_folder
 
 
 def fresh_lake(spark) -> Lakehouse:
@@ -49,10 +49,25 @@ def test_daily_batches_equal_one_pass(spark, odd_dir):
     loaded = sorted(tuple(r) for r in lake.read("bronze", "matches").select("id", "received_at", "source_file").collect())
     one_pass = sorted(tuple(r) for r in accept_documents(docs).collect())
     assert loaded == one_pass
-    refused = reject_documents(docs).count()
+    refused = refused_rows(docs, arrival_decisions(docs)).count()
     assert len(one_pass) + refused == docs.count()
 
 
+def test_documents_without_copies_are_read_once(spark):
+    """Made-up deliveries: ``a`` comes again on a later day, ``held`` came before this delivery."""
+    path = scratch_folder(spark, "deliveries")
+    days = [("a", 1), ("b", 1), ("a", 2), (None, 2), ("held", 2)]
+    rows = [(i, dt.datetime(2021, 1, day, 12), f"{i}-{day}") for i, day in days]
+    spark.createDataFrame(rows, "id string, received_at timestamp, source_file string").write.parquet(path)
+    docs = spark.read.parquet(path)
+    decisions = arrival_decisions(docs, spark.createDataFrame([("held",), (None,)], "id string")).checkpoint()
+    accepted = accepted_rows(docs, decisions)
+    assert sorted(r["source_file"] for r in accepted.collect()) == ["a-1", "b-1"]
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    refused = {(r["source_file"], r["reason"]) for r in refused_rows(docs, decisions).collect()}
+    assert refused == {("a-2", "known_id"), ("None-2", "null_id"), ("held-2", "known_id")}
+
+
 def test_quarantine_and_bronze_partition_the_input(spark, odd_dir):
     lake = fresh_lake(spark)
     rejected = bronze.rejected_documents(spark, odd_dir, lake)
