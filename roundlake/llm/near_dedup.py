@@ -194,26 +194,28 @@ def near_duplicates(
     others = likely(apart(to_hubs, groups).distinct())
     groups = merged_groups(groups, compared(others, in_buckets, percent, shingle_words).where("similar"))
 
-    # Then the members of a bucket that still belong to different groups meet one another.
+    # Then the members of a bucket that still belong to different groups meet one another.  Those of the
+    # bucket's largest group only meet the members outside it, so a large group costs no pairs of its own.
     grouped = stored(component_of(buckets, "doc_id", groups, "component"), "grouped-buckets")
-    mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    mixed = mixed.where("low < high AND members > 2").select("band")
+    parts = grouped.groupBy("band", "component").agg(F.count("*").alias("size"))
+    largest = parts.groupBy("band").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("members"))
+    mixed = largest.where("top.size < members AND members > 2").select("band", F.col("top.component").alias("main"))
     references = met.select(F.col("a").alias("doc_id"), F.col("b").alias("met"), "common")
     open_buckets = (
-        grouped.join(mixed, "band", "left_semi")
+        grouped.where("doc_id != hub")
+        .join(mixed, "band")
         .join(sketched, "doc_id")
         .join(references, "doc_id", "left")
         .select("*", F.coalesce("met", "doc_id").alias("reference"), F.coalesce("common", "n").alias("shared"))
         .drop("met", "common")
         .withColumnRenamed("shared", "common")
     )
-    a, b = open_buckets.alias("a"), open_buckets.alias("b")
+    a, b = open_buckets.where("component != main").alias("a"), open_buckets.alias("b")
     rest = a.join(
         b,
         (F.col("a.band") == F.col("b.band"))
-        & (F.col("a.doc_id") > F.col("b.doc_id"))
         & (F.col("a.component") != F.col("b.component"))
-        & (F.col("b.doc_id") != F.col("b.hub"))
+        & ((F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") > F.col("b.doc_id")))
         & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
         & could_be_similar("a", "b", percent)
         & looks_similar("a", "b", percent / 100 - tolerance)
