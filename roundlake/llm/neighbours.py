@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundlake.llm.sampling import bounded_sample
@@ -119,6 +119,7 @@ def nearest_neighbours(
     branches: int = 8,
     leaf_size: int = 150,
     block_rows: int = 4_000,
+    block_queries: int = 4_000,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -129,7 +130,8 @@ def nearest_neighbours(
 
     The tree is built from ``most_sampled`` rows at most; every row is indexed.  ``recall`` is the
     share of true neighbours wanted on the sample.  A leaf is searched in blocks of about
-    ``block_rows`` rows, so a very common vector doesn't fill one task.
+    ``block_rows`` rows, each by about ``block_queries`` queries at once, so a very common vector
+    doesn't fill one task.
 
     Vectors that are NULL, all zero, or hold NULL or non-finite parts take no part, nor do those of
     another length than most.  An empty table gives an empty result.
@@ -183,14 +185,25 @@ def nearest_neighbours(
                 found += [(query_id, ids[near][i], exact[i]) for i in best]
         return pd.DataFrame(found, columns=["query_id", "id", "score"])
 
-    number = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])
-    in_blocks = placed.withColumn("block", F.pmod(F.xxhash64("id"), number[F.col("leaf")]))
-    queries = (
-        rows.where(F.col("id") % query_every == 0)
-        .mapInPandas(walk, "id long, vector array<double>, places array<struct<leaf: long, block: long>>")
-        .select("id", "vector", F.inline("places"))
+    def per_leaf(numbers: dict[int, int]) -> Column:
+        return F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col("leaf")]
+
+    walked = stored(
+        rows.where(F.col("id") % query_every == 0).mapInPandas(
+            walk, "id long, vector array<double>, places array<struct<leaf: long, block: long>>"
+        ),
+        "visits",
+    )
+    asked = walked.select(F.inline("places")).where("block = 0").groupBy("leaf").count().collect()
+    if not asked:
+        return spark.createDataFrame([], result)
+    parts = per_leaf({row["leaf"]: -(-row["count"] // block_queries) for row in asked})
+    queries = walked.select("id", "vector", F.inline("places")).withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), parts))
+    in_blocks = placed.withColumn("block", F.pmod(F.xxhash64("id"), per_leaf(blocks))).withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1))
     )
-    found = queries.groupBy("leaf", "block").cogroup(in_blocks.groupBy("leaf", "block")).applyInPandas(search, "query_id long, id long, score double")
+    keys = ["leaf", "block", "part"]
+    found = queries.groupBy(keys).cogroup(in_blocks.groupBy(keys)).applyInPandas(search, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -17,7 +17,7 @@ def test_recall_order_and_ties(spark):
         vectors[i] = vectors[100]
     odd = [(9000, None), (9050, [0.0] * 16), (9100, [None] * 16), (9150, [float("nan")] * 16), (9200, [1.0])]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + odd
-    found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), block_rows=100).toPandas()
+    found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), block_rows=100, block_queries=4).toPandas()
     points = np.stack(vectors).astype(float)
     sizes = np.linalg.norm(points, axis=1)
     right = 0
@@ -38,3 +38,13 @@ def test_few_vectors_and_none(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], SCHEMA)
     assert [r.vec_id for r in nearest_neighbours(table).orderBy("rank").collect()] == [2, 1]
     assert nearest_neighbours(table.where("false")).count() == 0
+    assert nearest_neighbours(table.where("vec_id > 0")).count() == 0  # no queries
+
+
+def test_repeated_rows_and_clashing_columns(spark):
+    """Rows that share an id don't find one another; extra columns play no part."""
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS leaf", "'x' AS id", "2 AS block", "3 AS part", "4 AS vector")
+    found = nearest_neighbours(table).collect()
+    assert all(r.query_id == 0 and r.vec_id in (1, 2) for r in found)
+    assert min(found, key=lambda r: r["rank"]).vec_id == 1
