@@ -184,14 +184,14 @@ def fit_mixture(cells: pd.DataFrame, distinct: int, rounds: int = 60) -> np.ndar
 
 
 def score_texts(
-    docs: DataFrame, training: str = "training", held_out_every: int = 1, most_chars: int = 8_000_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, training: str = "training", most_chars: int = 8_000_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Log10 probability of every whole text under a model of the rows where ``training`` is true.
 
     Returns the id, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score`` (this model).  All training
     texts are counted, and all of them shape the mixture weights, so the scores don't depend on how the
-    rows are partitioned.  A larger ``held_out_every`` learns the weights from one in so many chunks only.
+    rows are partitioned.
 
     NULL and empty texts consist of the end token.  NULL in ``training`` counts as false.  Without
     training texts all tokens are unknown and scores are 0.  Repeated rows are counted and scored each.
@@ -225,11 +225,9 @@ def score_texts(
             }
         )
 
-    def together(part: str):
-        return chunks.where(part).groupBy("chunk").cogroup(asked.where(part).groupBy("chunk"))
-
-    held_out = together(f"chunk % {held_out_every} = 0").applyInPandas(observe, "context long, pair long, word long, times long")
+    together = chunks.groupBy("chunk").cogroup(asked.groupBy("chunk"))
+    held_out = together.applyInPandas(observe, "context long, pair long, word long, times long")
     cells = held_out.groupBy("context", "pair", "word").agg(F.sum("times").alias("times")).toPandas()
     weights = fit_mixture(cells, distinct) if total else np.tile([0.0, 0.0, 1.0], (CONTEXTS, 1))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return together("true").applyInPandas(score, schema).withColumnRenamed("doc_id", id_col)
+    return together.applyInPandas(score, schema).withColumnRenamed("doc_id", id_col)

@@ -205,6 +205,9 @@ def fit_toxicity(
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Rows with
     NULLs are left out.  Without any usable label, the built-in lexicon and weights remain.
+
+    The lexicon learns word beginnings of ``stem_sizes`` letters whose evidence reaches ``min_evidence``,
+    the ``most_stems`` with the strongest evidence at most, so the fitted model has a fixed size.
     """
     chosen = bounded_sample(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna(), "doc_id", most_documents)
     sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")

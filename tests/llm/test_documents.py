@@ -163,7 +163,7 @@ def test_search_equals_brute_force(docs, texts):
 
 
 def test_base_score_is_exact_and_the_mixture_predicts_better(docs, texts):
-    rows = score_texts(docs.withColumn("training", F.col("doc_id") % 4 != 1), held_out_every=1, most_chars=20_000).collect()
+    rows = score_texts(docs.withColumn("training", F.col("doc_id") % 4 != 1), most_chars=20_000).collect()
     bags = {i: [*brute.words(t), None] for i, t in texts.items()}
     counts = Counter(w for i, bag in bags.items() if i % 4 != 1 for w in bag)
     total = counts.total()
