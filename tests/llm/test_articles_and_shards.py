@@ -41,3 +41,16 @@ def test_equal_texts_score_alike_in_any_shard():
         shard = build_shard(ids, np.append(words, filler), np.append(np.zeros(300, int), ids[1:]), np.append(impacts, np.ones(others)))
         scores.append(shard.best(words, weights, -1, 1)[1].tolist())
     assert scores[0] == scores[1] != []
+
+
+def test_search_over_many_shards_writes_no_pairs(spark):
+    """Queries meet other shards without being copied to each of them through an exchange."""
+    draw = random.Random(5)
+    texts = {i: made_up_text(draw, 30) for i in range(200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = search_similar(docs, results=6, chunks_per_shard=1, chunk_chars=4_000)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and plan.count("Exchange") == 1  # of the results
+    rows = found.collect()
+    for query in range(0, 200, 20):
+        assert [r.doc_id for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == query] == brute.bm25(texts, query, 6)
