@@ -18,15 +18,33 @@ JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int
 
 
 def field_types(value: object, path: str = "") -> set[tuple[str, str]]:
-    """Paths and types of everything inside a parsed JSON value; ``[]`` stands for the items of a list."""
-    if isinstance(value, dict):
-        inner = [(f"{path}.{name}" if path else name, item) for name, item in value.items()]
-    elif isinstance(value, list):
-        inner = [(f"{path}[]", item) for item in value]
-    else:
-        return set()
-    found = {(name, JSON_TYPES[type(item)]) for name, item in inner if item is not None}
-    return found.union(*(field_types(item, name) for name, item in inner))
+    """Paths and types of everything inside a parsed JSON value; ``[]`` stands for the items of a list.
+
+    Items of a list mostly have the same names and types, so these are looked at once for each such shape.
+    """
+    found: set[tuple[str, str]] = set()
+    shapes: dict[tuple, list[tuple[str, str]]] = {}  # names and paths of objects and lists inside, by path, names and types
+
+    def visit(value: dict | list, path: str) -> None:
+        if isinstance(value, list):
+            inner = f"{path}[]"
+            found.update((inner, JSON_TYPES[kind]) for kind in set(map(type, value)) if kind in JSON_TYPES)
+            for item in value:
+                if isinstance(item, (dict, list)):
+                    visit(item, inner)
+            return
+        shape = (path, *value, *map(type, value.values()))
+        nested = shapes.get(shape)
+        if nested is None:
+            places = [(name, f"{path}.{name}" if path else name, type(item)) for name, item in value.items() if item is not None]
+            found.update((place, JSON_TYPES[kind]) for _, place, kind in places)
+            nested = shapes[shape] = [(name, place) for name, place, kind in places if kind in (dict, list)]
+        for name, place in nested:
+            visit(value[name], place)
+
+    if isinstance(value, (dict, list)):
+        visit(value, path)
+    return found
 
 
 def count_field_types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
