@@ -89,15 +89,15 @@ def refused_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 def accepted_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Whole documents that ``decisions`` accept; copies of one match are moved to one partition.
 
-    Documents are read once and stay where they are read.  Only if some match came in several copies are
-    they read again for these few matches.
+    Documents are only told from the exceptions: ids and days that are refused or came in several copies.  These
+    are computed and cached first, so Spark knows how few they are and leaves whole documents where it reads them.
     """
-    new = decisions.where("NOT known")
-
-    def of(ids: DataFrame) -> DataFrame:
-        return with_arrival_day(docs).join(ids, "id").where(F.col(ARRIVAL_DAY) == F.col("first_day")).select(*docs.columns)
-
-    repeated = new.where("copies > 1")
+    arrived = with_arrival_day(docs.select("id", "received_at")).select("id", ARRIVAL_DAY).distinct().join(decisions, "id")
+    accepted = ~F.col("known") & (F.col(ARRIVAL_DAY) == F.col("first_day"))
+    exceptions = arrived.where(~accepted | (F.col("copies") > 1)).select("id", ARRIVAL_DAY, accepted.alias("accepted")).checkpoint().persist()
+    exceptions.count()  # the size of a cached table is known once all of it is there
+    dated, repeated = with_arrival_day(docs.where("id IS NOT NULL")), exceptions.where("accepted")
+    single = dated.join(exceptions, ["id", ARRIVAL_DAY], "left_anti").select(*docs.columns)
     if repeated.isEmpty():
-        return of(new)
-    return of(new.where("copies = 1")).unionByName(of(repeated).repartition("id"))
+        return single
+    return single.unionByName(dated.join(repeated, ["id", ARRIVAL_DAY], "left_semi").select(*docs.columns).repartition("id"))

@@ -110,3 +110,20 @@ def test_join_within_documents_equals_table_join(spark, odd_dir, small_dir):
         b = kills_with_rounds(spark, folder, within_documents=True)
         assert a.columns == b.columns
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_documents_stay_where_they_are_read_beyond_the_broadcast_limit(spark):
+    """Only refused and repeated arrivals are joined, not one row for each match."""
+    made_up = spark.range(3000).selectExpr("concat('made-up-match-', id) AS id", "timestamp'2020-05-01' AS received_at", "'x' AS source_file")
+    decisions = arrival_decisions(made_up).checkpoint()
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name, None) for name in limits}
+    try:
+        for name in limits:
+            spark.conf.set(name, "10000")
+        accepted = accepted_rows(made_up, decisions)
+        assert accepted.count() == 3000
+        assert "SortMergeJoin" not in accepted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
