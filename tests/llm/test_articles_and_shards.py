@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
 from roundlake.llm.line_dedup import remove_shared_lines
-from roundlake.llm.search import build_shard, search_similar
+from roundlake.llm.search import Queries, build_shard, search_similar
 from tests.llm import brute
 from tests.llm.conftest import made_up_text
 
@@ -43,6 +44,18 @@ def test_equal_texts_score_alike_in_any_shard():
     assert scores[0] == scores[1] != []
 
 
+def test_scores_of_many_queries_fit_in_little_memory():
+    ids = np.arange(2000)
+    words, ones = (ids % 100).astype(np.uint64), np.ones(2000)
+    shard, queries = build_shard(ids, words, ids, ones), Queries(ids, np.arange(2001), words, ones)
+    tracemalloc.start()
+    found = [places.tolist() for places, _ in shard.best_of_each(queries, 3, np.zeros(2000))]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0] == [100, 200, 300] and found[250] == [50, 150, 350] and len(found) == 2000
+    assert most < 40_000_000
+
+
 def test_search_over_many_shards_writes_no_pairs(spark):
     """Queries meet other shards without being copied to each of them through an exchange."""
     draw = random.Random(5)
