@@ -1,8 +1,9 @@
 """Keep the silver tables current from the bronze table as a stream.
 
-The bronze folder is read with the Parquet file source, so each micro-batch
-holds the documents appended since the last one.  Each batch is flattened
-into the ten silver tables with the same insert-only merge by id as the batch
+The bronze folder is followed with the Parquet file source, and each
+micro-batch names the files appended since the last one.  Each silver table
+reads only the fields it needs from these files, so whole documents are never
+held.  The files are flattened into the ten silver tables with the same insert-only merge by id as the batch
 job.  Progress lives in the checkpoint folder: a stopped query resumes after
 its last committed batch, and a batch replayed after a failure adds nothing
 because its ids are already in the tables.
@@ -33,16 +34,14 @@ def start_silver_stream(
     """Start the bronze-to-silver stream; returns the running query."""
     bronze_path = lake.path(BRONZE, MATCHES)
     schema = lake.read(BRONZE, MATCHES).schema
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(bronze_path)
+    arrived = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(bronze_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.persist()
-        try:
-            publish_silver(lake, docs)
-        finally:
-            docs.unpersist()
+        files = [f"{bronze_path}/{row.file_name}" for row in batch.distinct().collect()]
+        if files:
+            publish_silver(lake, lake.spark.read.schema(schema).parquet(*files))
 
-    writer = source.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = arrived.select("_metadata.file_name").writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

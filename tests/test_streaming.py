@@ -11,6 +11,7 @@ from roundlake.plans import bronze, silver
 from roundlake.plans.common import delivered_documents
 from roundlake.session import shared_folder
 from roundlake.sources.lakehouse import Lakehouse
+from roundlake.streaming import silver_stream
 from roundlake.streaming.silver_stream import start_silver_stream
 
 
@@ -35,3 +36,14 @@ def test_stream_resumes_and_matches_batch(spark, odd_dir):
     # Replaying a batch (as after a failure between write and commit) adds nothing.
     silver.publish_silver(lake, lake.read("bronze", "matches"))
     assert {r["table_name"]: r["row_count"] for r in silver.silver_counts(lake).collect()} == batch
+
+
+def test_stream_reads_only_needed_fields(spark, odd_dir, monkeypatch):
+    """Silver tables get a plain scan of the new files, which Spark narrows to the fields of each table."""
+    token = uuid.uuid4().hex[:8]
+    lake = Lakehouse(spark, f"{shared_folder(spark)}/roundlake-tests/{token}", database_prefix=f"st{token}_")
+    bronze.bronze_ingest(lake, delivered_documents(spark, odd_dir))
+    seen = []
+    monkeypatch.setattr(silver_stream, "publish_silver", lambda lake, docs: seen.extend(docs.inputFiles()))
+    start_silver_stream(spark, lake, f"{lake.root}/_checkpoints/silver").awaitTermination()
+    assert sorted(seen) == sorted(lake.read("bronze", "matches").inputFiles()) != []
