@@ -1,4 +1,4 @@
-"""Boosted-tree round-win models on MLlib.
+"""Boosted-tree round-win models.
 
 Two gradient-boosted tree classifiers with log loss predict whether the
 focus team wins the round of a kill: a shallow one (depth 3, rate 0.1) and a
@@ -12,13 +12,12 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roundlake.operators.boosting import fit_boosted_trees
+
 MISSING_SENTINEL = -1.0e9
 
 
@@ -28,6 +27,7 @@ class TreeParams:
     trees: int
     depth: int
     rate: float
+    bins: int = 32
 
 
 SHALLOW = TreeParams("shallow", 100, 3, 0.1)
@@ -43,54 +43,28 @@ def model_inputs(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
     return df.withColumns(filled)
 
 
-def build_pipeline(features: tuple[str, ...], params: TreeParams, label: str = "winner", seed: int = 0) -> Pipeline:
-    assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="_features")
-    gbt = GBTClassifier(
-        featuresCol="_features",
-        labelCol=label,
-        maxIter=params.trees,
-        maxDepth=params.depth,
-        stepSize=params.rate,
-        lossType="logistic",
-        seed=seed,
-        checkpointInterval=10,
-        cacheNodeIds=False,
-    )
-    return Pipeline(stages=[assembler, gbt])
-
-
 def fit(train: DataFrame, features: tuple[str, ...], params: TreeParams, label: str = "winner") -> PipelineModel:
-    data = model_inputs(train, features).withColumn(label, F.col(label).cast("double"))
-    return build_pipeline(features, params, label).fit(data)
+    inputs = [f"_f_{c}" for c in features]
+    trees = fit_boosted_trees(model_inputs(train, features), inputs, label, params.trees, params.depth, params.rate, params.bins)
+    return PipelineModel(stages=[trees])
 
 
 def score(model: PipelineModel, df: DataFrame, features: tuple[str, ...]) -> DataFrame:
     """Add ``win_chance`` (probability of class 1) and ``model`` (1 when it is at least 0.5)."""
-    scored = model.transform(model_inputs(df, features))
-    chance = vector_to_array(F.col("probability"))[1]
-    out = scored.withColumn("win_chance", chance).withColumn("model", (F.col("win_chance") >= 0.5).cast("int"))
-    return out.select(*df.columns, "win_chance", "model")
+    scored = model.transform(model_inputs(df, features)).withColumnRenamed("probability", "win_chance")
+    return scored.withColumn("model", (F.col("win_chance") >= 0.5).cast("int")).select(*df.columns, "win_chance", "model")
 
 
 def impurity_importance(spark: SparkSession, model: PipelineModel, features: tuple[str, ...]) -> DataFrame:
     """Normalised impurity importance of every feature (unused ones 0)."""
-    values = model.stages[-1].featureImportances.toArray().tolist()
-    return spark.createDataFrame(list(zip(features, [float(v) for v in values])), "feature string, importance double")
+    values = model.stages[-1].importances().tolist()
+    return spark.createDataFrame(list(zip(features, values)), "feature string, importance double")
 
 
 def gain_importance(spark: SparkSession, model_path: str, features: tuple[str, ...]) -> DataFrame:
-    """Mean gain per split for each feature the saved model splits on.
-
-    Reads the tree nodes of the saved classifier (stage 1 of the pipeline)
-    and averages ``gain`` over internal nodes by split feature.
-    """
-    nodes = spark.read.parquet(f"{model_path}/stages/1_*/data")
-    internal = nodes.where(F.col("nodeData.leftChild") >= 0).select(
-        F.col("nodeData.split.featureIndex").alias("index"), F.col("nodeData.gain").alias("gain")
-    )
-    names = spark.createDataFrame(list(enumerate(features)), "index int, feature string")
-    per_feature = internal.groupBy("index").agg(F.avg("gain").alias("importance"))
-    return per_feature.join(F.broadcast(names), on="index").select("feature", "importance")
+    """Mean gain per split for each feature the saved model splits on."""
+    gains = PipelineModel.load(model_path).stages[-1].mean_gains()
+    return spark.createDataFrame([(features[index], gain) for index, gain in gains.items()], "feature string, importance double")
 
 
 def content_fingerprint(df: DataFrame, *parts: str) -> str:
