bronze_stream_ingest: read a load's documents once to store them

Symptom: each load of the bronze stream read whole documents five or six times and shuffled them twice.
Evidence: the stream handed over whole rows, so looking up first arrival days decoded every field again, for bronze and once more for the quarantine table; the join with first days shuffled documents too.
Fix: the stream carries file names, ids and arrival times are read once to decide, and documents are scanned once to be stored, leaving out the few refused ones.
Effect: at 1 GB of input CPU 1213 -> 1017 s, shuffle 6.95 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 6.50 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 168 -> 172 MB; at 6 GB of input CPU 5135 -> 4054 s, shuffle 46.79 -> 31.13 GB, spill 0.00 -> 0.00 GB, read 67.13 -> 36.83 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 379 -> 336 MB; with hot keys, at 1 GB of input CPU 1298 -> 1080 s, shuffle 6.95 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 6.49 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,13 +6,15 @@ day delivered its id.  Bronze remembers that: all its rows of an id arrived on t
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from roundlake.functions.timefn import utc_date
-from roundlake.operators.ingest import first_arrivals
+from roundlake.operators.ingest import ARRIVAL_DAY, first_arrivals, with_arrival_day
 from roundlake.plans.bronze import BRONZE, MATCHES, QUARANTINE
 from roundlake.sources.lakehouse import Lakehouse
 
@@ -24,18 +26,25 @@ def accept_load(lake: Lakehouse, docs: DataFrame, load: int) -> None:
 
     Both tables have one partition for each load, which is replaced when the load is repeated after a stop.
     The load's own partition is left out when looking up first days, so a repeat decides as the first try did.
+
+    Ids and arrival times are read once to decide, whole documents once to store them.  The refused are cached first,
+    so Spark knows how few they are and looks them up where it reads the documents.
     """
-    first = first_arrivals(docs)
+    arrived = docs.select("id", "received_at", "source_file").persist()
+    first = first_arrivals(arrived)
     if lake.exists(BRONZE, MATCHES):
         held = lake.read(BRONZE, MATCHES).where(F.col(LOAD) != load)
         first = first.union(first_arrivals(held.join(first.select("id"), "id", "left_semi")))
     first = first.groupBy("id").agg(F.min("first_day").alias("first_day"))
-    is_first = F.col("first_day") == utc_date("received_at")
-    judged = docs.join(first, "id", "left").withColumn("accepted", F.coalesce(is_first, F.lit(False))).withColumn(LOAD, F.lit(load))
-    lake.replace_partitions(judged.where("accepted").select(*docs.columns, LOAD), BRONZE, MATCHES, (LOAD,))
+    is_first = F.coalesce(F.col("first_day") == utc_date("received_at"), F.lit(False))
+    refused = arrived.join(first, "id", "left").where(~is_first).select(*arrived.columns).persist()
     reason = F.when(F.col("id").isNull(), "null_id").otherwise("known_id").alias("reason")
-    refused = judged.where("NOT accepted").select("id", "received_at", "source_file", reason, LOAD)
-    lake.replace_partitions(refused, BRONZE, QUARANTINE, (LOAD,))
+    lake.replace_partitions(refused.select("*", reason, F.lit(load).alias(LOAD)), BRONZE, QUARANTINE, (LOAD,))
+    dated = with_arrival_day(docs).where(F.col("id").isNotNull() & F.col(ARRIVAL_DAY).isNotNull())
+    accepted = dated.join(with_arrival_day(refused).select("id", ARRIVAL_DAY), ["id", ARRIVAL_DAY], "left_anti")
+    lake.replace_partitions(accepted.select(*docs.columns, F.lit(load).alias(LOAD)), BRONZE, MATCHES, (LOAD,))
+    refused.unpersist()
+    arrived.unpersist()
 
 
 def start_bronze_stream(
@@ -48,10 +57,12 @@ def start_bronze_stream(
     """
     arrivals = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_load).parquet(f"{inbox}/arrival_day=*")
 
-    def load(docs: DataFrame, number: int) -> None:
-        accept_load(lake, docs, number)
+    def load(names: DataFrame, number: int) -> None:
+        files = [unquote(row.file_path) for row in names.distinct().collect()]
+        accept_load(lake, spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema), number)
 
-    return arrivals.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    names = arrivals.select("_metadata.file_path")
+    return names.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def accepted_arrivals(lake: Lakehouse) -> DataFrame:

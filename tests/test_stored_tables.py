@@ -18,6 +18,7 @@ from roundlake.plans.common import delivered_documents
 from roundlake.session import shared_folder
 from roundlake.sources.lakehouse import Lakehouse
 from roundlake.sources.tables import MAP_CALIBRATION, read_table
+from roundlake.streaming import bronze_stream
 from roundlake.streaming.bronze_stream import accept_load, accepted_arrivals, start_bronze_stream
 from tests.conftest import rows_multiset
 
@@ -146,6 +147,31 @@ def test_repeated_load_and_later_delivery_add_nothing(spark, odd_dir):
     assert lake.read("bronze", "quarantine").count() == 2 * docs.count() - expected
 
 
+def test_load_with_odd_rows(spark):
+    """Copies of the first day stay; rows without an id or an arrival time are refused."""
+    lake = new_lake(spark)
+    first, second = dt.datetime(2021, 1, 1, 12), dt.datetime(2021, 1, 2, 12)
+    # Made-up arrivals.
+    rows = [("a", first, "1"), ("a", first, "2"), ("a", second, "3"), (None, first, "4"), ("b", None, "5"), (" a", second, "6")]
+    docs = spark.createDataFrame([(*r, "m") for r in rows], "id string, received_at timestamp, source_file string, map_name string")
+    accept_load(lake, docs.limit(0), 0)
+    assert lake.read("bronze", "matches").count() == lake.read("bronze", "quarantine").count() == 0
+    accept_load(lake, docs, 1)
+    assert sorted(r["source_file"] for r in accepted_arrivals(lake).collect()) == ["1", "2", "6"]
+    refused = {(r["source_file"], r["reason"]) for r in lake.read("bronze", "quarantine").collect()}
+    assert refused == {("3", "known_id"), ("4", "null_id"), ("5", "known_id")}
+
+
+def test_bronze_stream_scans_only_needed_fields(spark, odd_dir, monkeypatch):
+    """A load gets a plain scan of its files, which Spark narrows to the fields in use; paths may hold any character."""
+    lake, docs, seen = new_lake(spark), delivered_documents(spark, odd_dir), []
+    inbox = f"{lake.root}/in box%20+"
+    docs.withColumn("arrival_day", F.trunc(utc_date("received_at"), "year")).write.partitionBy("arrival_day").parquet(inbox)
+    monkeypatch.setattr(bronze_stream, "accept_load", lambda lake, docs, load: seen.extend(docs.inputFiles()))
+    start_bronze_stream(spark, lake, inbox, docs.schema, f"{lake.root}/_checkpoint").awaitTermination()
+    assert sorted(seen) == sorted(spark.read.parquet(inbox).inputFiles()) != []
+
+
 def test_later_matches_are_scored_by_the_saved_model(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(models, "DEEP", models.TreeParams("deep", 3, 3, 0.3))
     settings = replace(DEFAULT_SETTINGS, lake=new_lake(spark))
