@@ -30,17 +30,21 @@ def publish_clean_kills(lake: Lakehouse, calibration: DataFrame, settings: Analy
     """Add the cleaned kills of matches that the gold table lacks, for every map.
 
     New matches are found from the id columns of both tables.  Only their kills and rounds are joined; rows
-    already stored stay as they are.
+    already stored stay as they are.  The new ids are cached first, so Spark knows how few they are and doesn't
+    shuffle the kills of all history to look them up.
     """
     kills, rounds = read_silver(lake, "kills"), read_silver(lake, "rounds")
     stored = lake.exists(GOLD, CLEAN_KILLS)
     if stored:
         held = lake.read(GOLD, CLEAN_KILLS)
-        kills, rounds = rows_with_new_keys(kills, held), rows_with_new_keys(rounds, held)
+        new = rows_with_new_keys(rounds.select("id").distinct(), held).persist()  # kills without a round aren't kept
+        new.count()
+        kills, rounds = kills.join(new, "id", "left_semi"), rounds.join(new, "id", "left_semi")
     frame = cleaning.analysis_columns(cleaning.kills_with_rounds(kills, rounds)).withColumn(PLAYED_MAP, F.col("map_name"))
     rows = cleaning.cleaned(frame, calibration, settings, carry=(PLAYED_MAP,))
     if stored:
         lake.append(rows, GOLD, CLEAN_KILLS)
+        new.unpersist()
     else:
         lake.create(rows, GOLD, CLEAN_KILLS, (PLAYED_MAP,))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from dataclasses import replace
 
@@ -67,6 +68,32 @@ def test_publishing_again_adds_nothing(spark, odd_dir, stored):
     assert gold.read_clean_kills(lake).count() == before > 0
 
 
+def test_new_kills_are_found_without_shuffling_stored_ones(spark, odd_dir, monkeypatch):
+    """A second load looks up its few new matches where it reads the kills; the table is as from one load."""
+    docs, calibration = delivered_documents(spark, odd_dir), read_table(spark, odd_dir, MAP_CALIBRATION)
+    one, two = new_lake(spark), new_lake(spark)
+    gold.load_and_publish(one, docs, calibration)
+    last = dt.datetime(2021, 6, 1, tzinfo=dt.timezone.utc)
+    early, late = gold.deliveries_around(docs, last)
+    gold.load_and_publish(two, early, calibration)
+    plans, append = [], Lakehouse.append
+
+    def planned(self, rows, layer, name):
+        if layer == gold.GOLD:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(self, rows, layer, name)
+
+    monkeypatch.setattr(Lakehouse, "append", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        gold.load_and_publish(two, late, calibration)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [len(re.findall(r"BroadcastHashJoin \[id.*LeftSemi", plan)) for plan in plans] == [2]
+    assert same_rows(gold.read_clean_kills(two), gold.read_clean_kills(one))
+
+
 def expected_documents(docs):
     """What bronze holds after corrections, by a plain rule: the latest document, or all accepted ones if none came later."""
     accepted = accept_documents(docs)
